@@ -236,8 +236,9 @@ def pack_models(
     )
     weights = per_feature.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("feature", "_wf"))).alias("_w"))
     pri = priors.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("label", "log_prior"))).alias("_pm"))
-    pri = pri.select(*g, F.transform(cls, lambda c: F.try_element_at("_pm", c)).alias("_priors"))
-    return weights.join(pri, on=g, how="inner")
+    pri = pri.select(*[col(c).alias(f"_k{i}") for i, c in enumerate(g)], F.transform(cls, lambda c: F.try_element_at("_pm", c)).alias("_priors"))
+    cond = [col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)]
+    return weights.join(pri, on=cond, how="inner").drop(*[f"_k{i}" for i in range(len(g))])
 
 
 def score_grouped(
@@ -268,15 +269,18 @@ def score_grouped(
     for f in features:
         values.setdefault(f, col(f))
     est = model_cells * (len(classes) * 16 + 96)
+    # Group keys match null-safely: a NULL group (say, an unknown biome) is a group too.
+    right = packed.select(*[col(c).alias(f"_pg{i}") for i, c in enumerate(g)], "_w", "_priors")
+    cond = [col(c).eqNullSafe(F.col(f"_pg{i}")) for i, c in enumerate(g)]
+    drop = ["_w", "_priors", *[f"_pg{i}" for i in range(len(g))]]
     if est <= broadcast_limit:
-        joined = df.join(F.broadcast(packed), on=g, how="left")
-        drop = ["_w", "_priors"]
+        joined = df.join(F.broadcast(right), on=cond, how="left")
     else:
         salt = F.pmod(F.xxhash64(*[values[f] for f in features], *[col(c) for c in g]), F.lit(salt_buckets))
         left = df.withColumn("_salt", salt.cast("int"))
-        right = packed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = left.join(right, on=[*g, "_salt"], how="left")
-        drop = ["_w", "_priors", "_salt"]
+        right = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        joined = left.join(right, on=[*cond, F.col("_salt") == F.col("_rsalt")], how="left")
+        drop += ["_salt", "_rsalt"]
     weights = {
         f: F.try_element_at(F.try_element_at(F.col("_w"), F.lit(f)), values[f].cast("string")) for f in features
     }

@@ -1,8 +1,10 @@
 """Where jobs keep their intermediate and output tables.
 
-Jobs that write tables (models, streaming sinks, checkpoints) place them in
-the shared folder the cluster names in ``spark.checkpoint.dir``.  The folder
-is read from the session; nothing here falls back to a machine-local path.
+Jobs that write tables (models, streaming sinks and checkpoints, lineage
+cuts) place them in the shared folder the cluster names in
+``spark.checkpoint.dir``.  When a session names none, the session's
+warehouse folder (``spark.sql.warehouse.dir``), where Spark keeps managed
+tables, is used instead.  Nothing here picks a machine-local temporary path.
 """
 
 from __future__ import annotations
@@ -13,26 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    base = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job outputs, as configured on the session."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
 def new_job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of a job."""
+    """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/sporecast/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage.
 
     Used for small aggregates (count cubes, models) that several later steps
-    read; a checkpoint survives the loss of the executors that computed it.
+    read.  With a checkpoint folder configured this is a reliable
+    checkpoint; otherwise the rows are written as a Parquet table in the
+    shared folder and read back.  Either survives the loss of the executors
+    that computed it.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_job_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
