@@ -88,9 +88,10 @@ def score_requests(
         .when(unknown.isNotNull(), unknown)
         .when(~F.col("all_known"), F.col("first_unseen"))
     )
-    return (
-        scored.withColumn("status", status)
-        .withColumn("detail", detail)
-        .withColumn("prediction", F.when(F.col("status") == "ok", F.col("prediction")))
-        .drop("all_known", "first_unseen")
+    kept = [F.col(c) for c in df.columns if c not in ("status", "detail", "prediction")]
+    return scored.select(
+        *kept,
+        status.alias("status"),
+        detail.alias("detail"),
+        F.when(status == "ok", F.col("prediction")).alias("prediction"),
     )

@@ -29,6 +29,7 @@ handled by ``unseen``:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -69,14 +70,12 @@ def _literal_lookups(model: NaiveBayesModel, feats: Sequence[str]) -> dict[str,
         for r in rows:
             weights = tables[r["feature"]].setdefault(r["value"], [None] * len(model.classes))
             weights[index[r["label"]]] = float(r["log_prob"])
-    out = {}
-    for f in feats:
-        keys = sorted(tables[f])
-        out[f] = F.map_from_arrays(
-            F.lit(keys).cast("array<string>"),
-            F.lit([tables[f][k] for k in keys]).cast("array<array<double>>"),
-        )
-    return out
+    # One JSON string literal per feature: Catalyst folds it into a constant
+    # map once, at planning time.
+    return {
+        f: F.from_json(F.lit(json.dumps({k: tables[f][k] for k in sorted(tables[f])})), "map<string,array<double>>")
+        for f in feats
+    }
 
 
 def _weights_table(model: NaiveBayesModel, feature: str, idx: int) -> DataFrame:
@@ -92,21 +91,13 @@ def _weights_table(model: NaiveBayesModel, feature: str, idx: int) -> DataFrame:
     )
 
 
-def _argmax(scores: Sequence[Column], classes: Sequence[str]) -> Column:
-    """Label of the highest score; on a tie the earlier class wins.  NULL scores never win."""
-    candidates = [
-        F.when(s.isNotNull(), F.struct(s.alias("s"), F.lit(-i).alias("r"), F.lit(c).alias("c")))
-        for i, (s, c) in enumerate(zip(scores, classes))
-    ]
-    best = candidates[0] if len(candidates) == 1 else F.greatest(*candidates)
-    return best.getField("c")
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _margin(scores: Sequence[Column]) -> Column:
-    if len(scores) == 1:
-        return F.lit(0.0)
-    ordered = F.sort_array(F.array(*scores), asc=False)
-    return ordered[0] - ordered[1]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _finish(
@@ -122,38 +113,61 @@ def _finish(
     names: Mapping[str, str],
     drop: Sequence[str],
 ) -> DataFrame:
-    known = {f: weights[f].isNotNull() for f in feats}
-    all_known = reduce(lambda a, b: a & b, known.values(), F.lit(True))
-    scores = []
-    for k in range(len(classes)):
-        terms = [
-            F.coalesce(weights[f][k], F.lit(0.0)) if unseen == "ignore" else weights[f][k]
-            for f in feats
+    """Scores and prediction, in three small projections.
+
+    The first stage looks up each feature's weights once (``_w<i>``); the
+    later stages are generated SQL over those columns, so building the plan
+    costs a handful of calls however many features and classes there are.
+    ``_argmax`` order: highest score, then the earlier class.
+    """
+    outputs = {"all_known", "first_unseen", "scores", "margin", "prediction"}
+    base = [c for c in df.columns if c not in set(drop) | outputs]
+    n, k_max = len(feats), len(classes)
+    staged = df.select(
+        *[col(c) for c in base],
+        *[weights[f].alias(f"_w{i}") for i, f in enumerate(feats)],
+        *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(feats)],
+        *[p.alias(f"_p{k}") for k, p in enumerate(priors)],
+    )
+    all_known = " AND ".join(f"_w{i} IS NOT NULL" for i in range(n)) or "true"
+    first_unseen = "coalesce(" + ", ".join(
+        [
+            f"CASE WHEN _w{i} IS NULL THEN concat({sql_string(names.get(f, f) + '=')}, coalesce(_v{i}, '')) END"
+            for i, f in enumerate(feats)
         ]
-        scores.append(reduce(lambda a, b: a + b, terms, priors[k]))
-    best = _argmax(scores, classes)
-    first_unseen = F.coalesce(
-        *[
-            F.when(~known[f], F.concat(F.lit(names.get(f, f) + "="), F.coalesce(values[f].cast("string"), F.lit(""))))
-            for f in feats
-        ],
-        F.lit(None).cast("string"),
+        + ["CAST(NULL AS STRING)"]
+    ) + ")"
+
+    def term(i: int, k: int) -> str:
+        return f"coalesce(_w{i}[{k}], 0D)" if unseen == "ignore" else f"_w{i}[{k}]"
+
+    score_sql = [" + ".join([f"_p{k}"] + [term(i, k) for i in range(n)]) + f" AS _s{k}" for k in range(k_max)]
+    scored = staged.selectExpr(
+        *[_q(c) for c in base], f"({all_known}) AS all_known", f"{first_unseen} AS first_unseen", *score_sql
     )
+    candidates = [
+        f"CASE WHEN _s{k} IS NOT NULL THEN named_struct('s', _s{k}, 'r', {-k}, 'c', {sql_string(c)}) END"
+        for k, c in enumerate(classes)
+    ]
+    best = (candidates[0] if k_max == 1 else "greatest(" + ", ".join(candidates) + ")") + ".c"
     if unseen == "null":
-        prediction = F.when(all_known, best)
+        prediction = f"CASE WHEN all_known THEN {best} END"
     elif unseen == "ignore":
         prediction = best
     else:
-        prediction = F.when(
-            ~all_known, F.raise_error(F.concat(F.lit("unseen value in prediction input: "), first_unseen))
-        ).otherwise(best)
-    out = df.withColumn("all_known", all_known).withColumn("first_unseen", first_unseen)
+        prediction = (
+            "CASE WHEN NOT all_known THEN raise_error(concat('unseen value in prediction input: ', first_unseen)) "
+            f"ELSE {best} END"
+        )
+    added = []
+    score_list = ", ".join(f"_s{k}" for k in range(k_max))
     if keep_scores:
-        out = out.withColumn("scores", F.array(*scores))
+        added.append(f"array({score_list}) AS scores")
     if keep_margin:
-        out = out.withColumn("margin", _margin(scores))
-    out = out.withColumn("prediction", prediction)
-    return out.drop(*drop)
+        margin = "0D" if k_max == 1 else f"sort_array(array({score_list}), false)[0] - sort_array(array({score_list}), false)[1]"
+        added.append(f"{margin} AS margin")
+    added.append(f"{prediction} AS prediction")
+    return scored.selectExpr(*[_q(c) for c in base], "all_known", "first_unseen", *added)
 
 
 def score(
@@ -212,13 +226,14 @@ def _prior_literals(model: NaiveBayesModel) -> list[Column]:
 # --------------------------------------------------------------------------- grouped models
 
 
-def pack_models(
+def _group_tables(
     likelihoods: DataFrame,
     priors: DataFrame,
     group_cols: Sequence[str],
+    features: Sequence[str],
     classes: Sequence[str],
-) -> DataFrame:
-    """One row per group: ``_priors`` array and ``_w`` map feature -> value -> weights.
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Per feature a (group..., value) -> weights table, and a group -> priors table.
 
     Arrays are aligned with ``classes``; a class absent from a group has a
     NULL prior and NULL weights, so it can never win there.
@@ -228,22 +243,25 @@ def pack_models(
     per_value = likelihoods.groupBy(*g, "feature", "value").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "log_prob"))).alias("_m")
     )
-    per_value = per_value.select(
-        *g, "feature", "value", F.transform(cls, lambda c: F.try_element_at("_m", c)).alias("_wv")
-    )
-    per_feature = per_value.groupBy(*g, "feature").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "_wv"))).alias("_wf")
-    )
-    weights = per_feature.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("feature", "_wf"))).alias("_w"))
+    tables = {}
+    for i, f in enumerate(features):
+        tables[f] = per_value.where(F.col("feature") == F.lit(f)).select(
+            *[col(c).alias(f"_g{i}_{j}") for j, c in enumerate(g)],
+            F.col("value").alias(f"_k{i}"),
+            F.transform(cls, lambda c: F.try_element_at("_m", c)).alias(f"_w{i}"),
+        )
     pri = priors.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("label", "log_prior"))).alias("_pm"))
-    pri = pri.select(*[col(c).alias(f"_k{i}") for i, c in enumerate(g)], F.transform(cls, lambda c: F.try_element_at("_pm", c)).alias("_priors"))
-    cond = [col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)]
-    return weights.join(pri, on=cond, how="inner").drop(*[f"_k{i}" for i in range(len(g))])
+    pri = pri.select(
+        *[col(c).alias(f"_gp_{j}") for j, c in enumerate(g)],
+        F.transform(cls, lambda c: F.try_element_at("_pm", c)).alias("_priors"),
+    )
+    return tables, pri
 
 
 def score_grouped(
     df: DataFrame,
-    packed: DataFrame,
+    likelihoods: DataFrame,
+    priors: DataFrame,
     group_cols: Sequence[str],
     features: Sequence[str],
     classes: Sequence[str],
@@ -252,15 +270,18 @@ def score_grouped(
     unseen: str = "null",
     keep_scores: bool = False,
     keep_margin: bool = False,
-    salt_buckets: int = 64,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Score rows against the model of their group (see :func:`pack_models`).
-
-    ``model_cells`` is the number of likelihood rows over all groups, which
-    bounds the size of ``packed``: below ``broadcast_limit`` it is broadcast;
-    above, both sides are salted so that a hot group spreads over
-    ``salt_buckets`` tasks.  Rows whose group has no model get no prediction.
+    """Score rows against the model of their group.
+
+    Each feature's value is looked up in a (group, value) -> weights table
+    with one join per feature, and the group's priors with one more.  The
+    tables hold at most ``model_cells`` rows, which bounds their size: below
+    ``broadcast_limit`` the lookups are broadcast hash joins and the scored
+    table is not shuffled at all; above it they are shuffle joins, where
+    adaptive execution splits a hot group's partitions.  Group keys match
+    null-safely, so a NULL group (say, an unknown biome) is a group too.
+    Rows whose group has no model get no prediction.
     """
     if unseen not in _UNSEEN_MODES:
         raise ValueError(f"unseen must be one of {_UNSEEN_MODES}, got {unseen!r}")
@@ -268,21 +289,18 @@ def score_grouped(
     values = dict(values or {})
     for f in features:
         values.setdefault(f, col(f))
-    est = model_cells * (len(classes) * 16 + 96)
-    # Group keys match null-safely: a NULL group (say, an unknown biome) is a group too.
-    right = packed.select(*[col(c).alias(f"_pg{i}") for i, c in enumerate(g)], "_w", "_priors")
-    cond = [col(c).eqNullSafe(F.col(f"_pg{i}")) for i, c in enumerate(g)]
-    drop = ["_w", "_priors", *[f"_pg{i}" for i in range(len(g))]]
-    if est <= broadcast_limit:
-        joined = df.join(F.broadcast(right), on=cond, how="left")
-    else:
-        salt = F.pmod(F.xxhash64(*[values[f] for f in features], *[col(c) for c in g]), F.lit(salt_buckets))
-        left = df.withColumn("_salt", salt.cast("int"))
-        right = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = left.join(right, on=[*cond, F.col("_salt") == F.col("_rsalt")], how="left")
-        drop += ["_salt", "_rsalt"]
-    weights = {
-        f: F.try_element_at(F.try_element_at(F.col("_w"), F.lit(f)), values[f].cast("string")) for f in features
-    }
-    priors = [F.col("_priors")[k] for k in range(len(classes))]
-    return _finish(joined, features, values, weights, priors, classes, unseen, keep_scores, keep_margin, {}, drop)
+    tables, pri = _group_tables(likelihoods, priors, g, features, classes)
+    small = model_cells * (len(classes) * 16 + 96) <= broadcast_limit
+    out = df.select("*", *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(features)])
+    drop: list[str] = []
+    for i, f in enumerate(features):
+        table = F.broadcast(tables[f]) if small else tables[f]
+        cond = [col(c).eqNullSafe(F.col(f"_g{i}_{j}")) for j, c in enumerate(g)] + [F.col(f"_v{i}") == F.col(f"_k{i}")]
+        out = out.join(table, on=cond, how="left")
+        drop += [f"_g{i}_{j}" for j in range(len(g))] + [f"_k{i}", f"_v{i}", f"_w{i}"]
+    pri_table = F.broadcast(pri) if small else pri
+    out = out.join(pri_table, on=[col(c).eqNullSafe(F.col(f"_gp_{j}")) for j, c in enumerate(g)], how="left")
+    drop += [f"_gp_{j}" for j in range(len(g))] + ["_priors"]
+    weights = {f: F.col(f"_w{i}") for i, f in enumerate(features)}
+    prior_cols = [F.col("_priors")[k] for k in range(len(classes))]
+    return _finish(out, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, drop)

@@ -50,11 +50,8 @@ def _grouped_eval(train: DataFrame, test: DataFrame, group_cols, alpha=1.0, forc
 
 
 def _score_with(models: training.GroupedModels, test: DataFrame) -> DataFrame:
-    packed = scoring.pack_models(
-        models.likelihoods, models.priors, models.group_cols, models.classes
-    )
     return scoring.score_grouped(
-        test, packed, models.group_cols, models.features, models.classes, models.cells
+        test, models.likelihoods, models.priors, models.group_cols, models.features, models.classes, models.cells
     )
 
 
