@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sporecast.functions.columns import col
+from sporecast.session import materialize
 
 LABEL = "poisonous"
 POSITIVE_CLASS = "p"
@@ -100,9 +101,19 @@ def with_time_side(clean: DataFrame) -> DataFrame:
     )
 
 
+# Columns the model jobs read from a clean specimen row.
+MODEL_COLUMNS = (ID, "site_id", "observed_at", VERSION, LABEL, *FEATURES)
+
+
 def time_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(TRAIN, TEST) of the clean current specimens, split at :data:`HOLDOUT_START`."""
-    clean = clean_rows(read_table(spark, data_dir, "specimens"))
-    train = clean.where(F.col("observed_at") < F.lit(HOLDOUT_START))
-    test = clean.where(~(F.col("observed_at") < F.lit(HOLDOUT_START)))
+    """(TRAIN, TEST) of the clean current specimens, split at :data:`HOLDOUT_START`.
+
+    The deduplicated rows are computed once and written partitioned by side,
+    so training and scoring each read only their half and the shuffle that
+    finds current versions runs once per job.
+    """
+    clean = with_time_side(clean_rows(read_table(spark, data_dir, "specimens")).select(*MODEL_COLUMNS))
+    stored = materialize(clean, partition_by=["side"])
+    train = stored.where(F.col("side") == "train").drop("side")
+    test = stored.where(F.col("side") == "test").drop("side")
     return train, test

@@ -27,18 +27,19 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sporecast/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Used for small aggregates (count cubes, models) that several later steps
-    read.  With a checkpoint folder configured this is a reliable
-    checkpoint; otherwise the rows are written as a Parquet table in the
-    shared folder and read back.  Either survives the loss of the executors
-    that computed it.
+    Used for intermediate tables (count cubes, models, split assignments)
+    that several later steps read.  The rows are written once as a Parquet
+    table in the shared folder and read back, which survives the loss of the
+    executors that computed them (a reliable ``checkpoint()`` would compute
+    an unpersisted plan twice: once to count, once to write).  With
+    ``partition_by``, readers filtering on those columns read only their
+    folders.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = new_job_dir(spark, "stage")
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)
