@@ -102,4 +102,4 @@ def utc_hour(ts: Column) -> Column:
 
 def sorted_join(arr: Column, sep: str = ", ") -> Column:
     """Sort an array of strings by code point and join it; NULL when empty."""
-    return F.when(F.size(arr) > 0, F.array_join(F.array_sort(arr), sep))
+    return F.when(F.size(arr) > 0, F.array_join(F.sort_array(arr), sep))

@@ -156,17 +156,22 @@ def fit(
         if isinstance(types[f], (T.ArrayType, T.MapType, T.StructType)):
             raise ValueError(f"feature {f} has a nested type, which cannot be a category")
 
-    cube = materialize(training.count_cube(rows, label, features))
-    cells = training.check_cube(cube, label)
-    lik = training.log_likelihoods(cube, alpha=alpha, force_smoothing=force_smoothing)
     spark = rows.sparkSession
     types_out = tuple(types[f].simpleString() for f in features)
-    if cells * 2 <= LOCAL_MODEL_MAX_CELLS:
-        # Small model: one job brings it to the driver, where scoring inlines it.
+    cube = training.count_cube(rows, label, features)
+    # A small cube (classes x domain) comes to the driver in the same job that
+    # scans the input; larger ones are written to the shared folder instead.
+    head = cube.limit(LOCAL_MODEL_MAX_CELLS + 1).collect()
+    if len(head) <= LOCAL_MODEL_MAX_CELLS:
+        training.check_cube_rows(head, label)
+        local_cube = spark.createDataFrame(head, cube.schema)
+        lik = training.log_likelihoods(local_cube, alpha=alpha, force_smoothing=force_smoothing)
         lik_rows = lik.collect()
         likelihoods = spark.createDataFrame(lik_rows, lik.schema)
         return _from_local(spark, lik_rows, likelihoods, label, features, types_out, alpha, force_smoothing)
-    lik = materialize(lik)
+    cube = materialize(cube)
+    training.check_cube(cube, label)
+    lik = materialize(training.log_likelihoods(cube, alpha=alpha, force_smoothing=force_smoothing))
     prior_rows = training.log_priors(cube, features[0]).collect()
     classes = tuple(sorted(r["label"] for r in prior_rows))
     sizes = {r["feature"]: int(r["k"]) for r in lik.groupBy("feature").agg(F.count_distinct("value").alias("k")).collect()}
@@ -184,7 +189,7 @@ def fit(
 
 
 # Models with at most this many likelihood rows are kept on the driver too.
-LOCAL_MODEL_MAX_CELLS = 2_000_000
+LOCAL_MODEL_MAX_CELLS = 500_000
 
 
 def _priors_frame(spark: SparkSession, priors: dict, classes) -> DataFrame:

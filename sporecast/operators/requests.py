@@ -74,20 +74,20 @@ def score_requests(
     key_names = {f: (key_names or {}).get(f, f) for f in model.features}
     expected = [key_names[f] for f in model.features]
     values = {f: F.try_element_at(F.col(map_col), F.lit(key_names[f])) for f in model.features}
-    scored = scoring.score(df, model, values=values, names=key_names)
-    missing = missing_names(expected, map_col)
-    unknown = unknown_names(expected, map_col)
+    checked = df.select(
+        "*",
+        missing_names(expected, map_col).alias("_missing"),
+        unknown_names(expected, map_col).alias("_unknown"),
+    )
+    scored = scoring.score(checked, model, values=values, names=key_names)
+    missing, unknown = F.col("_missing"), F.col("_unknown")
     status = (
         F.when(missing.isNotNull(), F.lit("missing_features"))
         .when(unknown.isNotNull(), F.lit("unknown_features"))
         .when(~F.col("all_known"), F.lit("unseen_value"))
         .otherwise(F.lit("ok"))
     )
-    detail = (
-        F.when(missing.isNotNull(), missing)
-        .when(unknown.isNotNull(), unknown)
-        .when(~F.col("all_known"), F.col("first_unseen"))
-    )
+    detail = F.coalesce(missing, unknown, F.when(~F.col("all_known"), F.col("first_unseen")))
     kept = [F.col(c) for c in df.columns if c not in ("status", "detail", "prediction")]
     return scored.select(
         *kept,

@@ -100,6 +100,15 @@ def check_cube(cube: DataFrame, label: str) -> int:
     return int(stats["cells"])
 
 
+def check_cube_rows(rows, label: str) -> None:
+    """:func:`check_cube` for a cube already collected to the driver."""
+    if not rows:
+        raise ValueError("the training table is empty: the model would have no classes")
+    bad = sorted({label if r["label"] is None else r["feature"] for r in rows if r["label"] is None or r["value"] is None})
+    if bad:
+        raise ValueError(f"null values in training column(s): {', '.join(bad)}")
+
+
 def with_zero_cells(cube: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add the zero cells so that every class lists each feature's whole domain.
 
