@@ -40,6 +40,7 @@ from sporecast.functions.columns import col
 from sporecast.operators.model import NaiveBayesModel
 
 LITERAL_DOMAIN_MAX = 256
+LITERAL_GROUPED_CELLS_MAX = 20_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _UNSEEN_MODES = ("null", "ignore", "fail")
 
@@ -271,10 +272,15 @@ def score_grouped(
     keep_scores: bool = False,
     keep_margin: bool = False,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    literal_cells_max: int = LITERAL_GROUPED_CELLS_MAX,
 ) -> DataFrame:
     """Score rows against the model of their group.
 
-    Each feature's value is looked up in a (group, value) -> weights table
+    Models of up to ``literal_cells_max`` likelihood rows in all are inlined
+    as constant maps keyed by (group, value), so scoring is a projection
+    with no join at all.  Larger ones use lookup joins:
+
+    each feature's value is looked up in a (group, value) -> weights table
     with one join per feature, and the group's priors with one more.  The
     tables hold at most ``model_cells`` rows, which bounds their size: below
     ``broadcast_limit`` the lookups are broadcast hash joins and the scored
@@ -289,6 +295,10 @@ def score_grouped(
     values = dict(values or {})
     for f in features:
         values.setdefault(f, col(f))
+    if model_cells <= literal_cells_max:
+        return _score_grouped_literal(
+            df, likelihoods, priors, g, features, classes, values, unseen, keep_scores, keep_margin
+        )
     tables, pri = _group_tables(likelihoods, priors, g, features, classes)
     small = model_cells * (len(classes) * 16 + 96) <= broadcast_limit
     out = df.select("*", *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(features)])
@@ -304,3 +314,36 @@ def score_grouped(
     weights = {f: F.col(f"_w{i}") for i, f in enumerate(features)}
     prior_cols = [F.col("_priors")[k] for k in range(len(classes))]
     return _finish(out, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, drop)
+
+
+_SEP = "\u0001"
+
+
+def _group_key(group_cols: Sequence[str]) -> Column:
+    """One string per group value (NULL-safe), the same on the model and the rows."""
+    return F.to_json(F.struct(*[col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]))
+
+
+def _score_grouped_literal(df, likelihoods, priors, g, features, classes, values, unseen, keep_scores, keep_margin):
+    index = {c: i for i, c in enumerate(classes)}
+    lik_rows = likelihoods.select(_group_key(g).alias("gk"), "feature", "value", "label", "log_prob").collect()
+    tables: dict[str, dict[str, list]] = {f: {} for f in features}
+    for r in lik_rows:
+        key = r["gk"] + _SEP + r["value"]
+        tables[r["feature"]].setdefault(key, [None] * len(classes))[index[r["label"]]] = float(r["log_prob"])
+    prior_table: dict[str, list] = {}
+    for r in priors.select(_group_key(g).alias("gk"), "label", "log_prior").collect():
+        prior_table.setdefault(r["gk"], [None] * len(classes))[index[r["label"]]] = float(r["log_prior"])
+    schema = "map<string,array<double>>"
+    keyed = df.withColumn("_gk", _group_key(g))
+    weights = {
+        f: F.try_element_at(
+            F.from_json(F.lit(json.dumps(tables[f])), schema),
+            F.concat(F.col("_gk"), F.lit(_SEP), values[f].cast("string")),
+        )
+        for f in features
+    }
+    prior_map = F.try_element_at(F.from_json(F.lit(json.dumps(prior_table)), schema), F.col("_gk"))
+    keyed = keyed.withColumn("_priors", prior_map)
+    prior_cols = [F.col("_priors")[k] for k in range(len(classes))]
+    return _finish(keyed, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, ["_gk", "_priors"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sporecast.functions.columns import UPLOAD_NULL_TOKENS, NULL_TOKENS
 from sporecast.plans.specimens import LABEL, TRAITS, read_table
-from sporecast.session import new_job_dir
+from sporecast.session import materialize, new_job_dir
 from sporecast.sources import uploads
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,8 @@ def load_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | No
         F.col("fmt").isin("empty_path", "unsupported_suffix")
     ).collect():
         log.warning("skipped upload %s: %s", r["file_id"], r["fmt"])
-    typed = typed_records(uploads.parse_uploads(files, "file_id", "path", "encoding", "content"))
+    # Parse once; the loaded records and the quarantine are both cut from this stage.
+    typed = materialize(typed_records(uploads.parse_uploads(files, "file_id", "path", "encoding", "content")))
     out_dir = output_dir or new_job_dir(spark, "uploaded_specimens")
     typed.where(F.col("_reject").isNotNull()).select(
         "file_id", "record_no", F.col("_reject").alias("reason"), F.col("_cells").alias("cells")

@@ -197,8 +197,9 @@ def test_grouped_models_match_single_models(spark, tiny):
         test.withColumn("g", F.lit("b")), models.likelihoods, models.priors, ["g"], models.features, models.classes, models.cells
     )
     assert {r["id"]: r["prediction"] for r in scored.collect()} == EXPECTED_PRED
-    salted = scoring.score_grouped(
-        test.withColumn("g", F.lit("b")), models.likelihoods, models.priors, ["g"], models.features, models.classes,
-        models.cells, broadcast_limit=0,
-    )
-    assert {r["id"]: r["prediction"] for r in salted.collect()} == EXPECTED_PRED
+    for broadcast_limit in (scoring.BROADCAST_LIMIT_BYTES, 0):
+        joined = scoring.score_grouped(
+            test.withColumn("g", F.lit("b")), models.likelihoods, models.priors, ["g"], models.features, models.classes,
+            models.cells, broadcast_limit=broadcast_limit, literal_cells_max=0,
+        )
+        assert {r["id"]: r["prediction"] for r in joined.collect()} == EXPECTED_PRED
