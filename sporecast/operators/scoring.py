@@ -182,6 +182,7 @@ def score(
     names: Mapping[str, str] | None = None,
     literal_domain_max: int = LITERAL_DOMAIN_MAX,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    salt_buckets: int = 32,
 ) -> DataFrame:
     """Add ``all_known``, ``first_unseen``, ``prediction`` (and optionally
     ``scores`` and ``margin``) to ``df``.
@@ -206,11 +207,20 @@ def score(
             continue
         table = _weights_table(model, f, i)
         est = model.domain_sizes.get(f, 0) * (len(model.classes) * 16 + 96)
-        if est <= broadcast_limit:
-            table = F.broadcast(table)
         key = f"_lk{i}"
         df = df.withColumn(key, values[f].cast("string"))
-        df = df.join(table, df[key] == table[f"_lv{i}"], "left")
+        cond = [F.col(key) == F.col(f"_lv{i}")]
+        if est <= broadcast_limit:
+            table = F.broadcast(table)
+        else:
+            # A shuffle join on the value alone would send a dominant value
+            # to one task: salt the rows and replicate the (smaller) table.
+            salt = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(salt_buckets))
+            df = df.withColumn(f"_ls{i}", salt.cast("int"))
+            table = table.withColumn(f"_lt{i}", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+            cond.append(F.col(f"_ls{i}") == F.col(f"_lt{i}"))
+            drop += [f"_ls{i}", f"_lt{i}"]
+        df = df.join(table, on=cond, how="left")
         weights[f] = F.col(f"_lw{i}")
         drop += [key, f"_lv{i}", f"_lw{i}"]
     priors = _prior_literals(model)
@@ -273,6 +283,7 @@ def score_grouped(
     keep_margin: bool = False,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     literal_cells_max: int = LITERAL_GROUPED_CELLS_MAX,
+    salt_buckets: int = 32,
 ) -> DataFrame:
     """Score rows against the model of their group.
 
@@ -284,8 +295,8 @@ def score_grouped(
     with one join per feature, and the group's priors with one more.  The
     tables hold at most ``model_cells`` rows, which bounds their size: below
     ``broadcast_limit`` the lookups are broadcast hash joins and the scored
-    table is not shuffled at all; above it they are shuffle joins, where
-    adaptive execution splits a hot group's partitions.  Group keys match
+    table is not shuffled at all; above it they are salted shuffle joins, so a
+    hot group's rows spread over ``salt_buckets`` tasks.  Group keys match
     null-safely, so a NULL group (say, an unknown biome) is a group too.
     Rows whose group has no model get no prediction.
     """
@@ -303,9 +314,22 @@ def score_grouped(
     small = model_cells * (len(classes) * 16 + 96) <= broadcast_limit
     out = df.select("*", *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(features)])
     drop: list[str] = []
+    if not small:
+        # Shuffle joins: spread every (group, value) key over salt_buckets tasks
+        # so that a group holding a third of the rows never lands in one task;
+        # the small lookup tables are replicated once per salt value.
+        salt = F.pmod(F.xxhash64(*[F.col(f"_v{i}") for i in range(len(features))], *[col(c) for c in g]), F.lit(salt_buckets))
+        out = out.withColumn("_salt", salt.cast("int"))
+        drop.append("_salt")
     for i, f in enumerate(features):
-        table = F.broadcast(tables[f]) if small else tables[f]
+        table = tables[f]
         cond = [col(c).eqNullSafe(F.col(f"_g{i}_{j}")) for j, c in enumerate(g)] + [F.col(f"_v{i}") == F.col(f"_k{i}")]
+        if small:
+            table = F.broadcast(table)
+        else:
+            table = table.withColumn(f"_t{i}", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+            cond.append(F.col("_salt") == F.col(f"_t{i}"))
+            drop.append(f"_t{i}")
         out = out.join(table, on=cond, how="left")
         drop += [f"_g{i}_{j}" for j in range(len(g))] + [f"_k{i}", f"_v{i}", f"_w{i}"]
     pri_table = F.broadcast(pri) if small else pri

@@ -98,7 +98,11 @@ def test_both_lookup_plans_agree(tiny):
     model = fit(train, "label", FEATURES)
     literal = {r["id"]: r["prediction"] for r in scoring.score(test, model).collect()}
     joined = {r["id"]: r["prediction"] for r in scoring.score(test, model, literal_domain_max=0).collect()}
-    assert literal == joined == EXPECTED_PRED
+    shuffled = {
+        r["id"]: r["prediction"]
+        for r in scoring.score(test, model, literal_domain_max=0, broadcast_limit=0, salt_buckets=4).collect()
+    }
+    assert literal == joined == shuffled == EXPECTED_PRED
 
 
 def test_unseen_value_modes(tiny):
