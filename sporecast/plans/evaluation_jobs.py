@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from sporecast.functions.columns import utc_month
 from sporecast.operators import cleaning, evaluation, scoring, splitting, training
 from sporecast.operators.evaluation import AccuracyGateError
-from sporecast.operators.model import fit
 from sporecast.plans.specimens import (
     FEATURES,
     ID,
@@ -37,7 +36,8 @@ from sporecast.plans.specimens import (
     read_table,
     time_split,
 )
-from sporecast.session import materialize, new_job_dir
+from sporecast.plans.pipeline import train_and_gate
+from sporecast.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -216,7 +216,7 @@ def train_gated_classifier(
     Current specimen versions lose stalk_root by name and constant traits;
     rows with a missing label or feature go.  A seeded stratified hold-out
     gives the test rows, of which those with values unseen in training are
-    dropped.  The model and its feature schema are written only when
+    not scored.  The model and its feature schema are written only when
     hold-out accuracy reaches ``min_accuracy``; otherwise the job raises
     :class:`AccuracyGateError` and publishes nothing.
     """
@@ -225,43 +225,9 @@ def train_gated_classifier(
     constants = cleaning.constant_columns(current, candidates)
     features = [t for t in candidates if t not in constants]
     log.info("train_gated_classifier: dropped stalk_root and constant columns %s", constants)
-    rows = cleaning.drop_missing_rows(current.select(ID, LABEL, *features))
-    rows = materialize(rows)
-    split = materialize(splitting.stratified_split(rows, LABEL, [ID], test_share, seed))
-    train = split.where(F.col("side") == "train")
-    test = split.where(F.col("side") == "test")
-    model = fit(train, LABEL, features)
-    scored = scoring.score(test, model)
-    counts = evaluation.confusion_counts(scored, LABEL, POSITIVE_CLASS)
-    stats = split.agg(
-        F.count_if(F.col("side") == "train").alias("train_rows"),
-        F.count_if(F.col("side") == "test").alias("test_rows"),
-    ).collect()[0]
-    report = counts.select(
-        F.lit(stats["train_rows"]).cast("long").alias("train_rows"),
-        F.lit(stats["test_rows"]).cast("long").alias("test_rows"),
-        F.col("n").alias("kept_test_rows"),
-        "tp", "fp", "tn", "fn",
-        *[c for c in evaluation.report_columns()[:4]],
-    )
-    gate = evaluation.accuracy_gate(report, min_accuracy)
-    row = gate.collect()[0]
-    evaluation.enforce_gate(row)
-    out_dir = output_dir or new_job_dir(spark, "edibility_model")
-    model.save(f"{out_dir}/model")
-    model.feature_schema().write.mode("overwrite").parquet(f"{out_dir}/feature_schema")
-    log.info("train_gated_classifier: published model and feature schema to %s", out_dir)
-    return spark.createDataFrame([tuple(row[c] for c in _GATED_COLUMNS)], _GATED_SCHEMA)
-
-
-_GATED_COLUMNS = (
-    "train_rows", "test_rows", "kept_test_rows", "tp", "fp", "tn", "fn",
-    "accuracy", "precision", "recall", "f1_score", "passed",
-)
-_GATED_SCHEMA = (
-    "train_rows bigint, test_rows bigint, kept_test_rows bigint, tp bigint, fp bigint, tn bigint, fn bigint, "
-    "accuracy double, precision double, recall double, f1_score double, passed boolean"
-)
+    rows = materialize(cleaning.drop_missing_rows(current.select(ID, LABEL, *features)))
+    return train_and_gate(rows, LABEL, features, [ID], POSITIVE_CLASS, min_accuracy, test_share, seed, output_dir)
+
 
 __all__ = [
     "AccuracyGateError",
