@@ -18,6 +18,20 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def outcome_pairs(
+    scored: DataFrame, label: str, prediction: str = "prediction", group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Rows per (group..., prediction, label): a tiny table, one aggregation.
+
+    Every metric is derived from these pairs.  Grouping on the prediction
+    (instead of several conditional counts over it) keeps the scoring
+    expressions that define the prediction single in the plan.
+    """
+    return scored.groupBy(
+        *group_cols, F.col(prediction).alias("_p"), F.col(label).cast("string").alias("_y")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def confusion_counts(
     scored: DataFrame,
     label: str,
@@ -26,21 +40,24 @@ def confusion_counts(
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """tp, fp, tn, fn (and ``n``, ``exact``) over rows with a non-null prediction."""
-    y = F.col(label).cast("string")
-    p = F.col(prediction)
+    pairs = outcome_pairs(scored, label, prediction, group_cols).where(F.col("_p").isNotNull())
+    p, y, n = F.col("_p"), F.col("_y"), F.col("_n")
     pos = F.lit(pos_label)
-    rows = scored.where(p.isNotNull())
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
     aggs = [
-        F.count_if((p == pos) & (y == pos)).alias("tp"),
-        F.count_if((p == pos) & ~(y == pos)).alias("fp"),
-        F.count_if(~(p == pos) & ~(y == pos)).alias("tn"),
-        F.count_if(~(p == pos) & (y == pos)).alias("fn"),
-        F.count_if(p == y).alias("exact"),
-        F.count(F.lit(1)).alias("n"),
+        total((p == pos) & (y == pos)).alias("tp"),
+        total((p == pos) & ~(y == pos)).alias("fp"),
+        total(~(p == pos) & ~(y == pos)).alias("tn"),
+        total(~(p == pos) & (y == pos)).alias("fn"),
+        total(p == y).alias("exact"),
+        total(F.lit(True)).alias("n"),
     ]
     if group_cols:
-        return rows.groupBy(*group_cols).agg(*aggs)
-    return rows.agg(*aggs)
+        return pairs.groupBy(*group_cols).agg(*aggs)
+    return pairs.agg(*aggs)
 
 
 def report_columns() -> list[Column]:
@@ -89,10 +106,12 @@ def enforce_gate(gate_row) -> None:
 
 def correct_share(scored: DataFrame, label: str, prediction: str = "prediction", group_cols: Sequence[str] = ()) -> DataFrame:
     """Per group: scored rows (``kept``), rows predicted correctly and their share."""
-    p = F.col(prediction)
+    pairs = outcome_pairs(scored, label, prediction, group_cols)
+    kept = F.col("_p").isNotNull()
     aggs = [
-        F.count_if(p.isNotNull()).alias("kept"),
-        F.count_if(p.isNotNull() & (p == F.col(label).cast("string"))).alias("correct"),
+        F.coalesce(F.sum(F.when(kept, F.col("_n"))), F.lit(0)).cast("long").alias("kept"),
+        F.coalesce(F.sum(F.when(kept & (F.col("_p") == F.col("_y")), F.col("_n"))), F.lit(0)).cast("long").alias("correct"),
+        F.sum("_n").cast("long").alias("rows"),
     ]
-    agg = scored.groupBy(*group_cols).agg(*aggs) if group_cols else scored.agg(*aggs)
+    agg = pairs.groupBy(*group_cols).agg(*aggs) if group_cols else pairs.agg(*aggs)
     return agg.withColumn("accuracy", _ratio(F.col("correct"), F.col("kept")))

@@ -30,6 +30,7 @@ handled by ``unseen``:
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -130,6 +131,10 @@ def _finish(
         *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(feats)],
         *[p.alias(f"_p{k}") for k, p in enumerate(priors)],
     )
+    # Count the rows entering scoring.  The observation also keeps Catalyst
+    # from inlining each lookup (a constant map) into every expression that
+    # uses it, which would multiply the plan by the number of classes.
+    staged = staged.observe(f"scored_rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     all_known = " AND ".join(f"_w{i} IS NOT NULL" for i in range(n)) or "true"
     first_unseen = "coalesce(" + ", ".join(
         [

@@ -59,10 +59,11 @@ def _group_summary(models: training.GroupedModels, scored: DataFrame, group_cols
     """train_rows, test_rows, kept_test_rows and accuracy per group with both sides."""
     g = list(group_cols)
     train_rows = models.priors.groupBy(*g).agg(F.sum("n").cast("long").alias("train_rows"))
-    test = scored.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(F.col("all_known")).alias("kept_test_rows"),
-        F.count_if(F.col("all_known") & (F.col("prediction") == F.col(LABEL))).alias("_correct"),
+    test = evaluation.correct_share(scored, LABEL, "prediction", g).select(
+        *g,
+        F.col("rows").alias("test_rows"),
+        F.col("kept").alias("kept_test_rows"),
+        F.col("correct").alias("_correct"),
     )
     cond = [train_rows[c].eqNullSafe(test[c]) for c in g]
     joined = train_rows.join(test, on=cond, how="inner").select(

@@ -151,11 +151,12 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training, hold-out, dropped and kept row counts of the time-based split."""
     model, scored = _scored_test(spark, data_dir)
     train_rows = sum(r["n"] for r in model.priors.select("n").collect())
-    return scored.agg(
+    sides = scored.groupBy("all_known").agg(F.count(F.lit(1)).alias("_n"))
+    return sides.agg(
         F.lit(train_rows).cast("long").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(~F.col("all_known")).alias("dropped_test_rows"),
-        F.count_if(F.col("all_known")).alias("kept_test_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("test_rows"),
+        F.coalesce(F.sum(F.when(~F.col("all_known"), F.col("_n"))), F.lit(0)).cast("long").alias("dropped_test_rows"),
+        F.coalesce(F.sum(F.when(F.col("all_known"), F.col("_n"))), F.lit(0)).cast("long").alias("kept_test_rows"),
     )
 
 
