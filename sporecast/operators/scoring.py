@@ -354,25 +354,36 @@ def _group_key(group_cols: Sequence[str]) -> Column:
 
 
 def _score_grouped_literal(df, likelihoods, priors, g, features, classes, values, unseen, keep_scores, keep_margin):
+    """Grouped scoring with the models inlined: a constant map from group to
+    its index, and per feature a constant map from value to the weights of
+    every group, so each lookup scans only a feature's (short) domain."""
     index = {c: i for i, c in enumerate(classes)}
     lik_rows = likelihoods.select(_group_key(g).alias("gk"), "feature", "value", "label", "log_prob").collect()
+    prior_rows = priors.select(_group_key(g).alias("gk"), "label", "log_prior").collect()
+    groups = sorted({r["gk"] for r in prior_rows})
+    gidx = {k: i for i, k in enumerate(groups)}
     tables: dict[str, dict[str, list]] = {f: {} for f in features}
     for r in lik_rows:
-        key = r["gk"] + _SEP + r["value"]
-        tables[r["feature"]].setdefault(key, [None] * len(classes))[index[r["label"]]] = float(r["log_prob"])
-    prior_table: dict[str, list] = {}
-    for r in priors.select(_group_key(g).alias("gk"), "label", "log_prior").collect():
-        prior_table.setdefault(r["gk"], [None] * len(classes))[index[r["label"]]] = float(r["log_prior"])
-    schema = "map<string,array<double>>"
-    keyed = df.withColumn("_gk", _group_key(g))
+        per_group = tables[r["feature"]].setdefault(r["value"], [None] * len(groups))
+        if per_group[gidx[r["gk"]]] is None:
+            per_group[gidx[r["gk"]]] = [None] * len(classes)
+        per_group[gidx[r["gk"]]][index[r["label"]]] = float(r["log_prob"])
+    prior_table = [[None] * len(classes) for _ in groups]
+    for r in prior_rows:
+        prior_table[gidx[r["gk"]]][index[r["label"]]] = float(r["log_prior"])
+    keyed = df.withColumn(
+        "_gi", F.try_element_at(F.from_json(F.lit(json.dumps(gidx)), "map<string,int>"), _group_key(g)) + 1
+    )
     weights = {
         f: F.try_element_at(
-            F.from_json(F.lit(json.dumps(tables[f])), schema),
-            F.concat(F.col("_gk"), F.lit(_SEP), values[f].cast("string")),
+            F.try_element_at(
+                F.from_json(F.lit(json.dumps(tables[f])), "map<string,array<array<double>>>"), values[f].cast("string")
+            ),
+            F.col("_gi"),
         )
         for f in features
     }
-    prior_map = F.try_element_at(F.from_json(F.lit(json.dumps(prior_table)), schema), F.col("_gk"))
-    keyed = keyed.withColumn("_priors", prior_map)
+    prior_arr = F.try_element_at(F.from_json(F.lit(json.dumps({"p": prior_table})), "struct<p:array<array<double>>>")["p"], F.col("_gi"))
+    keyed = keyed.withColumn("_priors", prior_arr)
     prior_cols = [F.col("_priors")[k] for k in range(len(classes))]
-    return _finish(keyed, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, ["_gk", "_priors"])
+    return _finish(keyed, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, ["_gi", "_priors"])

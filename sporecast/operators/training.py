@@ -247,8 +247,9 @@ def fit_groups_from_cube(
     from sporecast.session import materialize
 
     g = tuple(group_cols)
+    # Only the cube is stored; priors and likelihoods are cheap derivations of it.
     cube = materialize(cube)
-    lik = materialize(log_likelihoods(cube, g, alpha=alpha, force_smoothing=force_smoothing))
-    pri = materialize(log_priors(cube, features[0], g))
-    classes = tuple(sorted(r["label"] for r in pri.select("label").distinct().collect()))
+    lik = log_likelihoods(cube, g, alpha=alpha, force_smoothing=force_smoothing)
+    pri = log_priors(cube, features[0], g)
+    classes = tuple(sorted(r["label"] for r in cube.select("label").distinct().collect()))
     return GroupedModels(lik, pri, g, tuple(features), classes, lik.count())

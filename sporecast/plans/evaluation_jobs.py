@@ -170,6 +170,7 @@ def monthly_retrain_backtest(
     cube row out to the later target months.
     """
     rows = _clean(spark, data_dir).withColumn("_obs_month", utc_month(F.col("observed_at")))
+    rows = materialize(rows.select(ID, LABEL, *FEATURES, "_obs_month"))
     by_month = training.count_cube(rows, LABEL, FEATURES, ["_obs_month"])
     start = F.greatest(F.add_months(F.col("_obs_month"), 1), _month_lit(first))
     targets = F.sequence(start, _month_lit(last), F.expr("INTERVAL 1 MONTH"))

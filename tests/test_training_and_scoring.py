@@ -207,3 +207,28 @@ def test_grouped_models_match_single_models(spark, tiny):
             models.cells, broadcast_limit=broadcast_limit, literal_cells_max=0,
         )
         assert {r["id"]: r["prediction"] for r in joined.collect()} == EXPECTED_PRED
+
+
+def test_grouped_lookup_plans_agree_with_null_and_missing_groups(spark, tiny):
+    train, test = tiny
+    groups = train.withColumn("g", F.when(F.col("id") % 2 == 0, F.lit("even"))).unionByName(
+        train.withColumn("g", F.lit("all"))
+    )
+    cube = training.count_cube(groups, "label", FEATURES, ["g"])
+    models = training.fit_groups_from_cube(cube, ["g"], FEATURES)
+    probe = (
+        test.withColumn("g", F.lit("all"))
+        .unionByName(test.withColumn("g", F.lit(None).cast("string")))
+        .unionByName(test.withColumn("g", F.lit("unknown")))
+    )
+    results = []
+    for literal_max, limit in ((10_000, scoring.BROADCAST_LIMIT_BYTES), (0, scoring.BROADCAST_LIMIT_BYTES), (0, 0)):
+        scored = scoring.score_grouped(
+            probe, models.likelihoods, models.priors, ["g"], models.features, models.classes, models.cells,
+            broadcast_limit=limit, literal_cells_max=literal_max, salt_buckets=3,
+        )
+        results.append(sorted((r["g"] or "", r["id"], r["prediction"] or "") for r in scored.collect()))
+    assert results[0] == results[1] == results[2]
+    by_key = {(g, i): p for g, i, p in results[0]}
+    assert all(by_key[("all", i)] == (p or "") for i, p in EXPECTED_PRED.items())
+    assert all(by_key[("unknown", i)] == "" for i in EXPECTED_PRED)
