@@ -35,12 +35,9 @@ def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.parse_uploads(_files(spark, data_dir), "file_id", "path", "encoding", "content")
 
 
-def _text_records(parsed: DataFrame, formats: tuple[str, ...] | None, files: DataFrame) -> DataFrame:
+def _text_records(parsed: DataFrame) -> DataFrame:
     """Well-formed records as strings, one column per record field."""
     recs = parsed.where(F.col("record_no").isNotNull())
-    if formats is not None:
-        fmt = files.select(F.col("file_id").alias("key"), uploads.file_format(F.col("path")).alias("fmt"))
-        recs = recs.join(fmt.where(F.col("fmt").isin(*formats)), "key", "left_semi")
     recs = recs.where(uploads.well_formed(F.col("header"), F.col("cells")))
     m = uploads.cell_map(F.col("header"), F.col("cells"))
     return recs.select(
@@ -58,7 +55,7 @@ def _read_delimited(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     unreadable = parsed.where(F.col("status") == "unreadable").select("key", "reason")
     for r in unreadable.collect():
         log.warning("rejected upload %s: %s", r["key"], r["reason"])
-    return _text_records(parsed, None, files)
+    return _text_records(parsed)
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +155,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = uploads.parse_uploads(
         files.where(uploads.file_format(F.col("path")).isin("csv", "tsv")), "file_id", "path", "encoding", "content"
     )
-    recs = _text_records(parsed, None, files)
+    recs = _text_records(parsed)
     long = recs.select(*RECORD_COLUMNS).unpivot(
         ids=[], values=list(RECORD_COLUMNS), variableColumnName="column_name", valueColumnName="value"
     )
