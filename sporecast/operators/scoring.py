@@ -41,7 +41,8 @@ from sporecast.functions.columns import col
 from sporecast.operators.model import NaiveBayesModel
 
 LITERAL_DOMAIN_MAX = 256
-LITERAL_GROUPED_CELLS_MAX = 20_000
+LITERAL_GROUPED_CELLS_MAX = 100_000
+LITERAL_GROUPS_MAX = 1_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _UNSEEN_MODES = ("null", "ignore", "fail")
 
@@ -288,13 +289,15 @@ def score_grouped(
     keep_margin: bool = False,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     literal_cells_max: int = LITERAL_GROUPED_CELLS_MAX,
+    literal_groups_max: int = LITERAL_GROUPS_MAX,
     salt_buckets: int = 32,
 ) -> DataFrame:
     """Score rows against the model of their group.
 
-    Models of up to ``literal_cells_max`` likelihood rows in all are inlined
-    as constant maps keyed by (group, value), so scoring is a projection
-    with no join at all.  Larger ones use lookup joins:
+    Models of up to ``literal_cells_max`` likelihood rows and
+    ``literal_groups_max`` groups in all are inlined as constant maps (group
+    to index, value to per-group weights), so scoring is a projection with
+    no join at all.  Larger ones use lookup joins:
 
     each feature's value is looked up in a (group, value) -> weights table
     with one join per feature, and the group's priors with one more.  The
@@ -312,9 +315,11 @@ def score_grouped(
     for f in features:
         values.setdefault(f, col(f))
     if model_cells <= literal_cells_max:
-        return _score_grouped_literal(
-            df, likelihoods, priors, g, features, classes, values, unseen, keep_scores, keep_margin
-        )
+        prior_rows = priors.select(_group_key(g).alias("gk"), "label", "log_prior").collect()
+        if len({r["gk"] for r in prior_rows}) <= literal_groups_max:
+            return _score_grouped_literal(
+                df, likelihoods, prior_rows, g, features, classes, values, unseen, keep_scores, keep_margin
+            )
     tables, pri = _group_tables(likelihoods, priors, g, features, classes)
     small = model_cells * (len(classes) * 16 + 96) <= broadcast_limit
     out = df.select("*", *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(features)])
@@ -353,13 +358,12 @@ def _group_key(group_cols: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]))
 
 
-def _score_grouped_literal(df, likelihoods, priors, g, features, classes, values, unseen, keep_scores, keep_margin):
+def _score_grouped_literal(df, likelihoods, prior_rows, g, features, classes, values, unseen, keep_scores, keep_margin):
     """Grouped scoring with the models inlined: a constant map from group to
     its index, and per feature a constant map from value to the weights of
     every group, so each lookup scans only a feature's (short) domain."""
     index = {c: i for i, c in enumerate(classes)}
     lik_rows = likelihoods.select(_group_key(g).alias("gk"), "feature", "value", "label", "log_prob").collect()
-    prior_rows = priors.select(_group_key(g).alias("gk"), "label", "log_prior").collect()
     groups = sorted({r["gk"] for r in prior_rows})
     gidx = {k: i for i, k in enumerate(groups)}
     tables: dict[str, dict[str, list]] = {f: {} for f in features}
