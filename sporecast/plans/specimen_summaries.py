@@ -15,8 +15,8 @@ from sporecast.operators import training
 from sporecast.plans.specimens import ID, TRAITS, latest_versions, read_table
 from sporecast.session import new_job_dir
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketches.
+SKETCH_LG_K = 12
 # Values at least this share of a trait's non-null cells are frequent.
 FREQUENT_SHARE = 0.01
 
@@ -34,11 +34,18 @@ def current_specimens(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(path)
 
 
-def approx_specimens_per_site_month(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct specimens per site and UTC month of observation."""
+def approx_specimens_per_site_month(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct specimens per site and UTC month of observation.
+
+    Uses HyperLogLog sketches that stay small for small groups (they hold the
+    few hashes themselves until they fill up), so millions of (site, month)
+    groups of a few rows cost little, while a site holding a tenth of all
+    rows still gets a sketch of at most 2^lg_k registers (relative standard
+    error about 1.04 / sqrt(2^lg_k), 1.6% for the default).
+    """
     df = read_table(spark, data_dir, "specimens")
     return df.groupBy("site_id", utc_month(F.col("observed_at")).alias("month")).agg(
-        F.approx_count_distinct(ID, rsd).cast("double").alias("approx_specimens")
+        F.hll_sketch_estimate(F.hll_sketch_agg(ID, lg_k)).cast("double").alias("approx_specimens")
     )
 
 
