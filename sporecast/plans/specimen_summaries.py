@@ -62,3 +62,28 @@ def approx_value_frequencies(spark: SparkSession, data_dir: str, share: float =
     total = F.sum("approx_count").over(Window.partitionBy("feature"))
     counts = counts.withColumn("_n", total)
     return counts.where(F.col("approx_count") >= F.lit(share) * F.col("_n")).select("feature", "value", "approx_count")
+
+
+def label_corrections_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: specimens, how many were corrected after landing, and how many
+    corrections changed the edibility label - a data-quality signal for the
+    sites whose labels the model learns from.
+
+    A specimen is corrected when it has more than one distinct ``ingested_at``
+    and relabelled when its versions carry more than one distinct non-null
+    label.  Aggregated per (site, specimen) first, so a large site is spread
+    over many tasks, then per site with map-side combine.
+    """
+    df = read_table(spark, data_dir, "specimens")
+    per_specimen = df.groupBy("site_id", ID).agg(
+        F.count_distinct("ingested_at").alias("_versions"),
+        F.count_distinct("poisonous").alias("_labels"),
+    )
+    per_site = per_specimen.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("specimens"),
+        F.count_if(F.col("_versions") > 1).alias("corrected_specimens"),
+        F.count_if(F.col("_labels") > 1).alias("relabelled_specimens"),
+    )
+    return per_site.withColumn(
+        "relabel_share", F.col("relabelled_specimens").cast("double") / F.col("specimens").cast("double")
+    )
