@@ -147,3 +147,37 @@ def kfold_assign(
     within = F.row_number().over(Window.partitionBy("_label", "_b").orderBy("_h", *[col(c) for c in id_cols]))
     rank = F.col("_off") + within - 1
     return ranked.withColumn("fold", (F.pmod(rank, F.lit(k)) + 1).cast("int")).drop("_h", "_b", "_label", "_off")
+
+
+def unseen_values(test: DataFrame, domain: DataFrame, features: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
+    """(ids..., feature, value) for every test value absent from its feature's domain.
+
+    ``domain`` is (feature, value) as strings, for example
+    :func:`sporecast.operators.model.feature_domain` of the training rows.
+    Features are checked separately; NULL values count as unseen.
+    """
+    long = test.select(*[col(c).alias(c) for c in id_cols], *[col(f).cast("string").alias(f) for f in features]).unpivot(
+        ids=list(id_cols), values=list(features), variableColumnName="feature", valueColumnName="value"
+    )
+    return long.join(domain.select("feature", "value"), on=["feature", "value"], how="left_anti").select(
+        *id_cols, "feature", "value"
+    )
+
+
+def drop_unseen_rows(test: DataFrame, domain: DataFrame, features: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
+    """Test rows whose every feature value occurs in the domain (the label is not checked)."""
+    bad = unseen_values(test, domain, features, id_cols).select(*id_cols).distinct()
+    return test.join(bad, on=list(id_cols), how="left_anti")
+
+
+def split_report(split: DataFrame, kept_test: DataFrame) -> DataFrame:
+    """One row: training, hold-out, dropped and kept hold-out rows."""
+    sides = split.groupBy("side").count().collect()
+    counts = {r["side"]: int(r["count"]) for r in sides}
+    kept = kept_test.count()
+    spark = split.sparkSession
+    test_rows = counts.get("test", 0)
+    return spark.createDataFrame(
+        [(counts.get("train", 0), test_rows, test_rows - kept, kept)],
+        "train_rows bigint, test_rows bigint, dropped_test_rows bigint, kept_test_rows bigint",
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sporecast.operators import evaluation, scoring, training
+from sporecast.operators import evaluation, scoring, splitting, training
 from sporecast.operators.model import NaiveBayesModel, feature_domain, fit, load_model
 from sporecast.plans.specimens import (
     FEATURES,
@@ -142,9 +142,7 @@ def drop_unseen_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (hold-out row, feature) whose value never occurs in training."""
     train, test = time_split(spark, data_dir)
-    domain = feature_domain(train, FEATURES)
-    long = training.long_form(test, LABEL, FEATURES, group_cols=[ID])
-    return long.join(domain, on=["feature", "value"], how="left_anti").select(ID, "feature", "value")
+    return splitting.unseen_values(test, feature_domain(train, FEATURES), FEATURES, [ID])
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,15 @@ def test_nan_counts_as_missing(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, 2.0), (3, 2.0)], "id bigint, x double")
     assert cleaning.constant_columns(df) == ["x"]
     assert math.isclose(cleaning.column_means(df)["x"], 2.0)
+
+
+def test_unseen_values_and_drop_unseen_rows(spark):
+    train = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, f string, g string")
+    test = spark.createDataFrame([(3, "a", "y"), (4, "c", "x"), (5, "b", None), (6, "d", "z")], "id bigint, f string, g string")
+    from sporecast.operators.model import feature_domain
+
+    domain = feature_domain(train, ["f", "g"])
+    unseen = {(r["id"], r["feature"], r["value"]) for r in splitting.unseen_values(test, domain, ["f", "g"], ["id"]).collect()}
+    assert unseen == {(4, "f", "c"), (5, "g", None), (6, "f", "d"), (6, "g", "z")}
+    kept = [r["id"] for r in splitting.drop_unseen_rows(test, domain, ["f", "g"], ["id"]).collect()]
+    assert kept == [3]
