@@ -36,7 +36,7 @@ from sporecast.plans.specimens import (
     read_table,
     time_split,
 )
-from sporecast.plans.pipeline import train_and_gate
+from sporecast.plans.gated_training import train_and_gate
 from sporecast.session import materialize
 
 log = logging.getLogger(__name__)

@@ -1,7 +1,7 @@
-"""The end-to-end training pipeline: load, clean, split, fit, evaluate, gate, publish.
+"""End-to-end gated training: load, clean, split, fit, evaluate, gate, publish.
 
 ``train_and_gate`` works on any table with a label and categorical
-features; ``train_pipeline`` first loads the table from a CSV, TSV or HTML
+features; ``train_from_file`` first loads the table from a CSV, TSV or HTML
 file.  Cleaning runs before the split, so imputation statistics and constant
 columns are decided over all rows.  The model and its feature schema are
 written only when the hold-out accuracy reaches the minimum; otherwise
@@ -78,7 +78,7 @@ def train_and_gate(
     return spark.createDataFrame([tuple(row[c] for c in REPORT_COLUMNS)], REPORT_SCHEMA)
 
 
-def train_pipeline(
+def train_from_file(
     spark: SparkSession,
     path: str,
     target_col: str,

@@ -1,4 +1,4 @@
-"""The file-to-published-model pipeline, and the gate that stops it."""
+"""Training from a file to a published model, and the gate that stops it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from sporecast.operators.evaluation import AccuracyGateError
 from sporecast.operators.model import load_model
-from sporecast.plans.pipeline import train_pipeline
+from sporecast.plans.gated_training import train_from_file
 
 
 def _write_table(path, n=400, noise=0.05, seed=7):
@@ -24,10 +24,10 @@ def _write_table(path, n=400, noise=0.05, seed=7):
     path.write_text("\n".join(lines) + "\n")
 
 
-def test_pipeline_publishes_a_passing_model(spark, tmp_path):
+def test_training_publishes_a_passing_model(spark, tmp_path):
     _write_table(tmp_path / "mushrooms.csv")
     out = str(tmp_path / "published")
-    report = train_pipeline(
+    report = train_from_file(
         spark, str(tmp_path / "mushrooms.csv"), "poisonous", "p", columns_to_drop=["stalk-root"], output_dir=out
     ).collect()[0]
     assert report["passed"] and report["accuracy"] >= 0.8
@@ -38,9 +38,9 @@ def test_pipeline_publishes_a_passing_model(spark, tmp_path):
     assert spark.read.parquet(f"{out}/feature_schema").count() == 2
 
 
-def test_pipeline_rejects_and_publishes_nothing(spark, tmp_path):
+def test_training_rejects_and_publishes_nothing(spark, tmp_path):
     _write_table(tmp_path / "noisy.csv", noise=0.5)
     out = tmp_path / "published"
     with pytest.raises(AccuracyGateError, match="below the minimum"):
-        train_pipeline(spark, str(tmp_path / "noisy.csv"), "poisonous", "p", min_accuracy=0.99, output_dir=str(out))
+        train_from_file(spark, str(tmp_path / "noisy.csv"), "poisonous", "p", min_accuracy=0.99, output_dir=str(out))
     assert not out.exists()
