@@ -44,3 +44,10 @@ def test_kfold_matches_separately_fitted_models(spark, sf001):
         assert row["kept_test_rows"] == kept
         assert abs(row["accuracy"] - correct / kept) < 1e-12
     folds.unpersist()
+
+
+def test_gated_training_laws(spark, sf001, tmp_path):
+    row = evaluation_jobs.train_gated_classifier(spark, sf001, output_dir=str(tmp_path / "out")).collect()[0]
+    assert row["tp"] + row["fp"] + row["tn"] + row["fn"] == row["kept_test_rows"] <= row["test_rows"]
+    assert row["passed"] and row["accuracy"] >= 0.8
+    assert spark.read.parquet(str(tmp_path / "out" / "feature_schema")).count() == len(FEATURES)

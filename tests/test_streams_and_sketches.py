@@ -80,3 +80,26 @@ def test_frequent_values_and_approx_median(spark, sf001):
 
 def test_job_folders_are_fresh(spark):
     assert new_job_dir(spark, "x") != new_job_dir(spark, "x")
+
+
+def test_upsert_stream_over_two_deliveries_equals_current(spark, sf001, tmp_path):
+    # Deliver the specimens in two halves through one checkpoint; the target must
+    # end as the latest version of every specimen.
+    source = tmp_path / "deliveries"
+    source.mkdir()
+    full = spark.read.parquet(f"{sf001}/specimens.parquet")
+    cut = F.lit("2025-07-01").cast("timestamp")
+    full.where(F.col("ingested_at") < cut).write.parquet(str(source / "part1"))
+    target, ckpt = str(tmp_path / "target"), str(tmp_path / "ckpt")
+    jobs.upsert_specimens_stream_job(spark, str(source / "part*"), target, ckpt)
+    full.where(F.col("ingested_at") >= cut).write.parquet(str(source / "part2"))
+    jobs.upsert_specimens_stream_job(spark, str(source / "part*"), target, ckpt)
+    jobs.upsert_specimens_stream_job(spark, str(source / "part*"), target, ckpt)
+    from sporecast.streaming.tables import VersionedTable
+
+    got = VersionedTable(spark, target).read().select("specimen_id", "ingested_at", "poisonous")
+    expected = specimen_summaries.current_specimens(spark, sf001, str(tmp_path / "current")).select(
+        "specimen_id", "ingested_at", "poisonous"
+    )
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
