@@ -30,8 +30,7 @@ def reference_sql(name: str) -> str:
         names = [n.strip() for n in lines[0][len("-- with:"):].split(",")]
         body = "\n".join(lines[1:]).strip()
         ctes = ",\n".join(_fragment(n) for n in names)
-        if body.startswith(","):
-            return f"WITH {ctes}\n{body}"
+        # A body may open with ", more_ctes AS (...)" to extend the shared ones.
         return f"WITH {ctes}\n{body}"
     return text.strip()
 
