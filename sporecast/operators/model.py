@@ -229,11 +229,6 @@ def _from_local(spark, lik_rows, likelihoods, label, features, types_out, alpha,
     )
 
 
-def with_label_name(df: DataFrame, label: str) -> DataFrame:
-    """Rename the model tables' ``label`` column to the training label's name."""
-    return df.withColumnRenamed("label", label)
-
-
 def feature_domain(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Distinct values of every feature: (feature, value) as strings."""
     return (
