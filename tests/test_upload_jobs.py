@@ -54,3 +54,34 @@ def test_page_tables_have_one_cell_per_header_column(spark, sf001):
     per_row = cells.groupBy("page_id", "row_no").count().select("count").distinct().collect()
     assert len(per_row) == 1
     assert cells.select("page_id", "row_no", "column_name").distinct().count() == cells.count()
+
+
+def test_inferred_types_match_a_plain_reading(spark, sf001):
+    import re
+
+    from sporecast.functions.columns import NULL_TOKENS
+
+    records = upload_jobs.read_csv_uploads(spark, sf001).unionByName(upload_jobs.read_tsv_uploads(spark, sf001))
+    columns = upload_jobs.RECORD_COLUMNS
+    values = {c: [] for c in columns}
+    for r in records.collect():
+        for c in columns:
+            values[c].append(None if r[c] in NULL_TOKENS else r[c])
+    integer = re.compile(r"^[+-]?[0-9]+$")
+    decimal = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    expected = {}
+    for c, vs in values.items():
+        present = [v for v in vs if v is not None]
+        if not present:
+            kind = "string"
+        elif all(integer.match(v) for v in present):
+            kind = "bigint"
+        elif all(decimal.match(v) for v in present):
+            kind = "double"
+        elif all(v.lower() in ("true", "false") for v in present):
+            kind = "boolean"
+        else:
+            kind = "string"
+        expected[c] = (kind, len(vs) - len(present))
+    got = {r["column_name"]: (r["inferred_type"], r["null_count"]) for r in upload_jobs.infer_column_types(spark, sf001).collect()}
+    assert got == expected
