@@ -51,3 +51,14 @@ def test_gated_training_laws(spark, sf001, tmp_path):
     assert row["tp"] + row["fp"] + row["tn"] + row["fn"] == row["kept_test_rows"] <= row["test_rows"]
     assert row["passed"] and row["accuracy"] >= 0.8
     assert spark.read.parquet(str(tmp_path / "out" / "feature_schema")).count() == len(FEATURES)
+
+
+def test_rejection_summary_covers_each_request_once(spark, sf001):
+    from sporecast.plans import request_jobs
+
+    rows = request_jobs.request_rejection_summary(spark, sf001).collect()
+    distinct = spark.read.parquet(f"{sf001}/predict_requests.parquet").select("request_id").distinct().count()
+    assert sum(r["requests"] for r in rows) == distinct
+    assert abs(sum(r["share"] for r in rows) - 1.0) < 1e-9
+    assert {r["status"] for r in rows} <= {"ok", "missing_features", "unknown_features", "unseen_value"}
+    assert all((r["detail"] is None) == (r["status"] == "ok") for r in rows)
