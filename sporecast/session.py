@@ -42,4 +42,4 @@ def materialize(df: DataFrame, partition_by: list[str] | None = None) -> DataFra
     path = new_job_dir(spark, "stage")
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
