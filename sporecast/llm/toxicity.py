@@ -3,7 +3,8 @@
 Texts are folded first: lower case, look-alike letters of other scripts and
 digits standing for letters become plain letters.  One Aho-Corasick automaton
 then finds all lexicon stems and exception phrases in a single pass.  A stem
-counts where a word begins with it, unless an exception phrase covers it.
+counts where a word begins with it, unless an exception phrase covers it; one
+written with a final ``+`` only where the word goes on after it.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 30_000
 REJECT_AT = 0.7
 SHORTEST_STEM, LONGEST_STEM = 4, 12
-LEAST_DOCUMENTS = 5
-LEAST_PRECISION = 0.8
+LEAST_DOCUMENTS, COMMON_DOCUMENTS = 5, 25
+#: Of the documents with a word that begins so, this share must be toxic: first for short beginnings, then for stems.
+FAMILY_PRECISION, STEM_PRECISION = 0.3, 0.6
 
 #: Characters written in place of letters: Cyrillic and Greek look-alikes, then digits and signs.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһкмтвнοαερικν", "aeopcyxijsdhkmtbhoaepikv", strict=True))
@@ -49,28 +51,31 @@ def fold(text: str) -> str:
 
 
 def automaton(stems: dict[str, float], exceptions: tuple[str, ...]) -> ahocorasick.Automaton | None:
-    """Finds stems (with their weight) and exception phrases (with None)."""
+    """Finds stems, with their weight in any word and in longer words, and exception phrases, with None."""
     found = ahocorasick.Automaton()
     for phrase in exceptions:
-        found.add_word(phrase, (len(phrase), None, phrase))
+        found.add_word(phrase, (len(phrase), None, 0.0))
     for stem, weight in stems.items():
-        found.add_word(stem, (len(stem), weight, stem))
+        bare = stem.rstrip("+")
+        both = found.get(bare, (len(bare), 0.0, 0.0))
+        if both[1] is not None:  # a phrase to spare stays one
+            found.add_word(bare, (len(bare), *((both[1], weight) if stem != bare else (weight, both[2]))))
     found.make_automaton()
     return found if len(found) else None
 
 
-def hits(text: str, found: ahocorasick.Automaton | None) -> list[tuple[str, float]]:
-    """The stems that begin a word of a folded text, outside exception phrases."""
+def hits(text: str, found: ahocorasick.Automaton | None) -> list[float]:
+    """The weights of all stems that begin a word of a folded text, outside exception phrases."""
     stems, spared = [], []
-    for end, (length, weight, stem) in found.iter(text) if found else ():
+    for end, (length, weight, longer) in found.iter(text) if found else ():
         start = end + 1 - length
         if start and text[start - 1].isalpha():
             continue
         if weight is None:
             spared.append((start, end))
         else:
-            stems.append((start, stem, weight))
-    return [(stem, weight) for start, stem, weight in stems if not any(a <= start <= b for a, b in spared)]
+            stems.append((start, weight + (longer if text[end + 1 : end + 2].isalpha() else 0.0)))
+    return [w for start, w in stems if w and not any(a <= start <= b for a, b in spared)]
 
 
 def features(weight: float, words: int) -> tuple[float, float, float]:
@@ -80,19 +85,21 @@ def features(weight: float, words: int) -> tuple[float, float, float]:
 
 def _prefixes(text: str, families: frozenset[str] | None) -> set[str]:
     """Beginnings of a folded text's words: of the shortest length only, or all within ``families``."""
-    words = {w for w in text.split() if len(w) >= SHORTEST_STEM}
+    words = {w for w in text.split() if w[:SHORTEST_STEM].isalpha() and len(w) >= SHORTEST_STEM}
     if families is None:
-        return {p for w in words if (p := w[:SHORTEST_STEM]).isalpha()}
-    return {
-        p
-        for w in words
-        if w[:SHORTEST_STEM] in families
-        for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)
-        if (p := w[:n]).isalpha()
-    }
-
-
-def _counted(sample: DataFrame, families: frozenset[str] | None) -> list[tuple[str, int, int]]:
+        return {w[:SHORTEST_STEM] for w in words}
+    found = set()
+    for word in words:
+        if word[:SHORTEST_STEM] in families:
+            letters = next((i for i, c in enumerate(word) if not c.isalpha()), len(word))
+            for n in range(SHORTEST_STEM, min(letters, LONGEST_STEM) + 1):
+                found.add(word[:n])
+                if n < letters:
+                    found.add(f"{word[:n]}+")
+    return found
+
+
+def _counted(sample: DataFrame, families: frozenset[str] | None, precision: float) -> list[tuple[str, int, int]]:
     """Beginnings that occur mostly in toxic documents: ``stem, toxic documents, clean documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +113,19 @@ def _counted(sample: DataFrame, families: frozenset[str] | None) -> list[tuple[s
 
     counts = sample.mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem")
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
+    telling = F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))
     return [tuple(r) for r in totals.where((F.col("toxic") >= LEAST_DOCUMENTS) & telling).collect()]
 
 
-def choose_stems(documents: list[set[str]], counts: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """Stems that explain the toxic documents, the most telling first, with log-odds as weights.
+def choose_stems(documents: list[set[str]], counts: dict[str, tuple[int, int]], odds: float = 1.0) -> dict[str, float]:
+    """Stems that explain the toxic documents, the most telling first, with weights.
+
+    A weight is the logarithm of how much a stem raises the ``odds`` of all documents.
 
     Each choice must explain enough documents that no earlier one does, so
     words that merely share a document with an insult stay out.  A stem is
-    lengthened as long as it loses almost none of its documents.
+    lengthened as long as it loses almost none of its documents.  Stems that
+    are common in toxic documents and all but absent elsewhere come last.
     """
     chosen: dict[str, float] = {}
     left = [d for d in documents if d]
@@ -124,11 +134,20 @@ def choose_stems(documents: list[set[str]], counts: dict[str, tuple[int, int]])
         best, many = max(new.items(), key=lambda x: (x[1] * counts[x[0]][0] / sum(counts[x[0]]), -len(x[0]), x[0]))
         if many < LEAST_DOCUMENTS:
             break
-        while longer := [s for s in new if len(s) == len(best) + 1 and s.startswith(best) and new[s] >= 0.95 * many]:
-            best = longer[0]
+        bare = best.rstrip("+")
+        while longer := [s for s in new if s[-1] != "+" and len(s) == len(bare) + 1 and s.startswith(bare) and new[s] >= 0.95 * many]:
+            best = bare = longer[0]
         toxic, clean = counts[best]
-        chosen[best] = math.log((toxic + 0.5) / (clean + 0.5))
+        chosen[best] = math.log((toxic + 0.5) / (clean + 0.5) / odds)
         left = [d for d in left if best not in d]
+    often = Counter(s for d in documents for s in d)
+    least = max(COMMON_DOCUMENTS, 0.02 * len(documents))
+    for stem, many in sorted(often.items(), key=lambda x: (len(x[0]), x[0])):
+        pure = many >= least and counts[stem][1] <= 0.01 * many and stem[-1] != "+"
+        if pure and not any(stem.startswith(c.rstrip("+")) or c.startswith(stem) for c in chosen):
+            while longer := [s for s in often if s[-1] != "+" and s[:-1] == stem and often[s] >= 0.95 * many]:
+                stem = longer[0]
+            chosen[stem] = math.log((counts[stem][0] + 0.5) / (counts[stem][1] + 0.5) / odds)
     return chosen
 
 
@@ -139,7 +158,14 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve(x.T * (p * (1 - p)) @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
-    return tuple(w)
+    return tuple(w.tolist())
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document of those whose lines have the same least and greatest hash, as most copies do."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    groups = sample.groupBy("toxic", F.array_min(lines).alias("least"), F.array_max(lines).alias("greatest"))
+    return groups.agg(F.min_by("text", "doc_id").alias("text")).select("text", "toxic")
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Lexicon:
@@ -151,10 +177,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, rows / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    sample = _without_copies(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"))
 
-    families = frozenset(s for s, _, _ in _counted(sample, None))
-    counts = {s: (a, b) for s, a, b in _counted(sample, families)} if families else {}
+    families = frozenset(s for s, _, _ in _counted(sample, None, FAMILY_PRECISION))
+    counts = {s: (a, b) for s, a, b in _counted(sample, families, STEM_PRECISION)} if families else {}
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,8 +188,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             found = [[s for s in _prefixes(t, families) if s in counts] for t in texts]
             yield pa.record_batch([pa.array(found, pa.list_(pa.string()))], ["stems"])
 
-    toxic = sample.where("toxic = 1").mapInArrow(candidates, "stems array<string>")
-    stems = choose_stems([set(r["stems"]) for r in toxic.collect()], counts) if counts else {}
+    explained = sample.where("toxic = 1").mapInArrow(candidates, "stems array<string>").collect() if counts else []
+    odds = max(len(explained), 1) / max(sample.where("toxic = 0").count(), 1)
+    stems = choose_stems([set(r["stems"]) for r in explained], counts, odds)
 
     measured = _measured(sample.select(F.col("toxic").cast("long").alias("doc_id"), "text"), stems, EXCEPTIONS)
     rows_seen = np.array([tuple(r) for r in measured.collect()], dtype=float).reshape(-1, 3)
@@ -180,7 +207,7 @@ def _measured(docs: DataFrame, stems: dict[str, float], exceptions: tuple[str, .
             weights, words = [], []
             for text in batch["text"]:
                 folded = fold(text.as_py() or "")
-                weights.append(float(sum(w for _, w in hits(folded, found))))
+                weights.append(float(sum(hits(folded, found))))
                 words.append(folded.count(" ") + folded.count("\n") + 1)
             yield pa.record_batch([batch["doc_id"], pa.array(weights, pa.float64()), pa.array(words, pa.int64())], ["doc_id", "weight", "words"])
 
@@ -223,7 +250,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, reject_at: float = REJECT_AT)
         found = automaton(stems, exceptions)
         for batch in batches:
             folded = [fold(t.as_py() or "") for t in batch.column(text)]
-            weights = pa.array([float(sum(w for _, w in hits(t, found))) for t in folded], pa.float64())
+            weights = pa.array([float(sum(hits(t, found))) for t in folded], pa.float64())
             words = pa.array([t.count(" ") + t.count("\n") + 1 for t in folded], pa.int64())
             yield pa.record_batch([*batch.columns, weights, words], [*names, "weight", "words"])
 
