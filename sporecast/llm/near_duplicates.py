@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.llm.components import connected_components
@@ -109,21 +109,21 @@ def signature(hashes: np.ndarray) -> bytes:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id (equal for equal sets, null for none), signature``."""
+    """``doc_id, row_key, n_shingles, set_id (equal for equal sets, null for none), signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"], 2_000_000):
                 sets = shingles(texts)
                 columns = [
-                    batch["doc_id"].slice(first, len(texts)),
+                    *(batch[c].slice(first, len(texts)) for c in ("doc_id", "row_key")),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_id(s) for s in sets], pa.int64()),
                     pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
                 ]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "signature"])
+                yield pa.record_batch(columns, ["doc_id", "row_key", "n_shingles", "set_id", "signature"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, signature binary")
+    return docs.mapInArrow(sign, "doc_id long, row_key long, n_shingles long, set_id long, signature binary")
 
 
 def set_id(hashes: np.ndarray) -> int | None:
@@ -164,7 +164,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``set_id, hashes`` of the documents with a ``doc_id`` in ``chosen``."""
+    """``set_id, hashes`` of the documents with a ``row_key`` in ``chosen``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +173,7 @@ def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 columns = [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.record_batch(columns, ["set_id", "hashes"])
 
-    return docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(hashed, "set_id long, hashes binary")
+    return docs.withColumn("row_key", _row_key()).join(chosen, "row_key", "left_semi").select("text").mapInArrow(hashed, "set_id long, hashes binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,26 +192,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row.
+def _row_key() -> Column:
+    """Names a document by its id and text; rows that agree in both are copies of each other."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    Documents are linked if their sets of distinct five-word shingles (words
-    lower-cased in A-Z) have a similarity of 0.75 or more; ``component_id`` is
-    the smallest id reachable by links, and ``kept`` marks that document.
-    Null, empty and blank texts have no shingles and no links.  Rows that
-    repeat a ``doc_id`` stay, each linked by its own text.  A row without an
-    id counts as the others do and is kept only if its whole group has none.
-    """
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, row_key, n_shingles, group`` for every row; the group is null where there are no shingles."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = materialize(_signed(docs))
+    signed = materialize(_signed(docs.withColumn("row_key", _row_key())))
     distinct = materialize(
         signed.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        .agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("row_key"), F.first("signature").alias("signature"))
     )
     candidates = materialize(_candidates(distinct))
     named = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = materialize(_full_sets(docs, distinct.join(named, "set_id").select("doc_id")))
+    sets = materialize(_full_sets(docs, distinct.join(named, "set_id").select("row_key")))
 
     # First each set's closest partner; of the other pairs, only those still apart after that can matter.
     closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
@@ -222,9 +219,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
     found = connected_components(groups.toDF("a", "b").union(_confirmed(apart, sets)))
+    joined = signed.drop("signature").join(found, F.col("set_id") == F.col("node"), "left")
+    return joined.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
 
-    grouped = signed.select("doc_id", "n_shingles", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "set_id"))
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row.
+
+    Documents are linked if their sets of distinct five-word shingles (words
+    lower-cased in A-Z) have a similarity of 0.75 or more; ``component_id`` is
+    the smallest id reachable by links, and ``kept`` marks that document.
+    Null, empty and blank texts have no shingles and no links.  Rows that
+    repeat a ``doc_id`` stay, each linked by its own text.  A row without an
+    id counts as the others do and is kept only if its whole group has none.
+    """
+    grouped = _grouped(docs)
     first = grouped.groupBy("group").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")).where("size > 1")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.coalesce("first_id", "doc_id"))
     return (
@@ -234,6 +243,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Texts without words belong to no group and all stay.
+    """
+    grouped = materialize(_grouped(docs))
+    first = F.min_by("row_key", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "row_key"))
+    kept = grouped.where("group is not null").groupBy("group").agg(first.alias("row_key")).select("row_key")
+    blank = grouped.where("group is null").select("row_key").distinct()
+    rows = docs.select(F.struct("*").alias("document"), _row_key().alias("row_key"))
+    one_each = rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return one_each.union(rows.join(blank, "row_key", "left_semi")).select("document.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all rows of ``documents``."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
