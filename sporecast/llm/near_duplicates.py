@@ -192,6 +192,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(confirm, "a long, b long")
 
 
+def _groups(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component`` of all sets with a confirmed link.
+
+    Within a group of many copies most candidates say nothing new.  So each
+    round confirms only the likeliest ones between groups that are still
+    apart: first one for each set, then one for each pair of groups, then ever
+    more, until no candidate is left between different groups.
+    """
+    closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
+    groups = connected_components(_confirmed(closest, sets))
+    left, shares = candidates.join(closest, ["a", "b"], "left_anti"), 1
+    while True:
+        group_a, group_b = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
+        apart = materialize(
+            left.select("a", "b", "agreeing")
+            .join(groups.toDF("a", "group_a"), "a", "left")
+            .join(groups.toDF("b", "group_b"), "b", "left")
+            .where(group_a != group_b)
+            .select("a", "b", "agreeing", F.least(group_a, group_b).alias("low"), F.greatest(group_a, group_b).alias("high"))
+        )
+        if apart.isEmpty():
+            return groups
+        share = F.pmod(F.xxhash64("a", "b"), F.lit(shares))
+        likeliest = apart.groupBy("low", "high", share).agg(F.max_by(F.struct("a", "b"), "agreeing").alias("pair"))
+        chosen = materialize(likeliest.select("pair.*"))
+        links = materialize(_confirmed(chosen, sets))
+        if not links.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").union(links))
+        left, shares = apart.join(chosen, ["a", "b"], "left_anti"), shares * 16
+
+
 def _row_key() -> Column:
     """Names a document by its id and text; rows that agree in both are copies of each other."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -210,15 +241,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     named = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sets = materialize(_full_sets(docs, distinct.join(named, "set_id").select("row_key")))
 
-    # First each set's closest partner; of the other pairs, only those still apart after that can matter.
-    closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
-    groups = connected_components(_confirmed(closest, sets))
-    apart = (
-        candidates.join(groups.toDF("a", "group_a"), "a", "left")
-        .join(groups.toDF("b", "group_b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    )
-    found = connected_components(groups.toDF("a", "b").union(_confirmed(apart, sets)))
+    found = _groups(candidates, sets)
     joined = signed.drop("signature").join(found, F.col("set_id") == F.col("node"), "left")
     return joined.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
 
