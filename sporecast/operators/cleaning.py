@@ -96,15 +96,17 @@ def _widened(df: DataFrame, name: str, fill) -> tuple[Column, T.DataType]:
 def fill_constant(df: DataFrame, value, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill every missing cell of ``columns`` with one constant.
 
-    A column with missing cells whose type cannot hold the constant is
-    widened (to double for a fractional number, to string for text); columns
+    A column whose type cannot hold the constant is widened (to double for a
+    fractional number, to string for text).  Named columns always are, so
+    their types do not depend on the rows; when none are named, columns
     without missing cells keep their type.
     """
-    columns = list(df.columns if columns is None else columns)
-    has_null = df.agg(*[F.count_if(is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(columns)]).collect()[0]
+    if columns is None:
+        counts = df.agg(*[F.count_if(is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(df.columns)]).first()
+        columns = [c for c, n in zip(df.columns, counts, strict=True) if n]
     out = []
     for c in df.columns:
-        if c in columns and has_null[f"n{columns.index(c)}"] > 0:
+        if c in columns:
             expr, target = _widened(df, c, value)
             fill = F.lit(str(value)) if isinstance(target, T.StringType) else F.lit(value).cast(target)
             out.append(F.coalesce(expr, fill).alias(c))
@@ -156,19 +158,12 @@ def column_approx_medians(df: DataFrame, columns: Sequence[str] | None = None, a
 
 def fill_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill numeric columns with their mean (as double); others keep their nulls."""
-    means = {c: m for c, m in column_means(df, columns).items() if m is not None}
-    return _fill_with(df, means, as_double=True) if means else _cast_numeric(df, columns)
+    return _fill_with(df, column_means(df, columns), as_double=True)
 
 
 def fill_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill numeric columns with their exact median (as double)."""
-    medians = {c: m for c, m in column_medians(df, columns).items() if m is not None}
-    return _fill_with(df, medians, as_double=True) if medians else _cast_numeric(df, columns)
-
-
-def _cast_numeric(df: DataFrame, columns) -> DataFrame:
-    cols = set(numeric_columns(df, columns))
-    return df.select(*[(_value(df, c).cast("double") if c in cols else col(c)).alias(c) for c in df.columns])
+    return _fill_with(df, column_medians(df, columns), as_double=True)
 
 
 def _type_family(dtype: T.DataType) -> str:

@@ -19,6 +19,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +112,9 @@ def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
     """
     try:
         meta_rows = spark.read.schema(_METADATA_SCHEMA).parquet(f"{path}/metadata").collect()
-    except Exception as exc:  # AnalysisException: path does not exist
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no stored model at {path}") from exc
     if not meta_rows:
         raise FileNotFoundError(f"no stored model at {path}")

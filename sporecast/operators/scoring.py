@@ -221,7 +221,9 @@ def score(
         else:
             # A shuffle join on the value alone would send a dominant value
             # to one task: salt the rows and replicate the (smaller) table.
-            salt = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(salt_buckets))
+            # Maps cannot be hashed, but their values can.
+            hashed = [F.map_values(col(c)) if t.startswith("map<") else col(c) for c, t in df.dtypes]
+            salt = F.pmod(F.xxhash64(*hashed), F.lit(salt_buckets))
             df = df.withColumn(f"_ls{i}", salt.cast("int"))
             table = table.withColumn(f"_lt{i}", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
             cond.append(F.col(f"_ls{i}") == F.col(f"_lt{i}"))

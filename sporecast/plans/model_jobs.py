@@ -229,9 +229,12 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
-    """Whether hold-out accuracy reaches ``min_accuracy`` (equality passes)."""
+    """Accepts the model if hold-out accuracy reaches ``min_accuracy`` (equality passes), and fails otherwise."""
     report = evaluation_report(spark, data_dir)
-    return evaluation.accuracy_gate(report, min_accuracy).select("accuracy", "min_accuracy", "passed")
+    gate = evaluation.accuracy_gate(report, min_accuracy).select("accuracy", "min_accuracy", "passed")
+    row = gate.first()
+    evaluation.enforce_gate(row)
+    return spark.createDataFrame([row], gate.schema)
 
 
 def score_specimen_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,8 @@ def read_html_tables(spark: SparkSession, path: str, encoding: str = "utf-8") ->
     names = [r["name"] for r in headers.orderBy("pos", "name").collect()]
     if not names:
         raise ValueError(f"no HTML table found under {path}")
-    m = F.map_from_arrays(F.col("header"), F.col("cells"))
-    return records.select(*[F.try_element_at(m, F.lit(n)).alias(n) for n in names])
+    cell = lambda n: F.try_element_at("cells", F.array_position("header", n).cast("int"))
+    return records.select(*[F.when(F.array_contains("header", n), cell(n)).alias(n) for n in names])
 
 
 def infer_types(
@@ -99,7 +99,7 @@ def infer_types(
     With ``thousands``, numbers written like ``1,234`` count as numbers.
     """
     columns = [c for c in (df.columns if columns is None else columns) if dict(df.dtypes)[c] == "string"]
-    cleaned = {c: F.when(~col(c).isin(*null_tokens), col(c)) for c in columns}
+    cleaned = written = {c: F.when(~col(c).isin(*null_tokens), col(c)) for c in columns}
     if thousands:
         grouped = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
         cleaned = {c: F.when(v.rlike(grouped), F.regexp_replace(v, ",", "")).otherwise(v) for c, v in cleaned.items()}
@@ -129,7 +129,7 @@ def infer_types(
         elif stats[f"b{i}"]:
             out.append((F.lower(v) == "true").alias(c))
         else:
-            out.append(v.alias(c))
+            out.append(written[c].alias(c))  # text keeps its commas
     return df.select(*out)
 
 

@@ -35,6 +35,7 @@ class _Parser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tables: list[_Table] = []
         self.stack: list[_Table] = []
+        self.outer: list[tuple] = []  # the open row and cell around each table in the stack
         self.open: list[tuple[str, bool]] = []  # open elements: (tag, hidden by itself or an ancestor)
         self.row: list | None = None
         self.cell: list | None = None  # [kind, parts, rowspan, colspan]
@@ -48,6 +49,8 @@ class _Parser(HTMLParser):
         if tag not in _VOID:
             self.open.append((tag, hidden))
         if tag == "table":
+            self.outer.append((self.row, self.cell))  # a table inside a cell must not end that cell's row
+            self.row = self.cell = None
             table = _Table(hidden)
             self.tables.append(table)
             self.stack.append(table)
@@ -89,6 +92,7 @@ class _Parser(HTMLParser):
         elif tag == "table":
             self._close_row()
             self.stack.pop()
+            self.row, self.cell = self.outer.pop()
 
     def handle_data(self, data):
         if self.cell is not None:

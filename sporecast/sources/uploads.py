@@ -49,6 +49,8 @@ _ship_parsers_by_value()
 
 PARSED_SCHEMA = "key bigint, status string, reason string, record_no bigint, header array<string>, cells array<string>"
 
+_COLUMNS = ["key", "status", "reason", "record_no", "header", "cells"]
+
 # Charset names that mean ISO-8859-1.
 _LATIN1_ALIASES = {"latin-1", "latin1", "iso-8859-1", "iso8859-1", "iso_8859_1", "l1"}
 
@@ -77,7 +79,8 @@ def _codec(encoding: str | None) -> str | None:
     if name in _LATIN1_ALIASES:
         return "iso-8859-1"
     try:
-        return codecs.lookup(name).name
+        codec = codecs.lookup(name).name
+        return "utf-8-sig" if codec == "utf-8" else codec  # a leading byte-order mark is no text
     except LookupError:
         return None
 
@@ -93,6 +96,7 @@ def _decode(content: bytes, encoding: str | None) -> tuple[str | None, str | Non
 
 
 def _delimited(text: str, sep: str) -> Iterator[tuple[int, list[str], list[str]]]:
+    csv.field_size_limit(2**31 - 1)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
     header: list[str] | None = None
     n = 0
@@ -124,18 +128,30 @@ def parse_file(key: int, fmt: str, encoding: str | None, content) -> list[tuple]
         for i, cells in enumerate(body, start=1):
             rows.append((key, "loaded", None, i, header, cells))
     else:
-        for n, header, fields in _delimited(text, "\t" if fmt == "tsv" else ","):
-            rows.append((key, "loaded", None, n, header, fields))
+        try:
+            for n, header, fields in _delimited(text, "\t" if fmt == "tsv" else ","):
+                rows.append((key, "loaded", None, n, header, fields))
+        except csv.Error as exc:
+            return [(key, "unreadable", f"malformed text: {exc}", None, None, None)]
     rows.append((key, "loaded", None, None, None, None))
     return rows
 
 
+def _chunks(files: Iterator[list[tuple]], rows: int = 5000) -> Iterator[pd.DataFrame]:
+    """The records of several files together, handed on as soon as there are ``rows`` of them."""
+    out: list[tuple] = []
+    for records in files:
+        out.extend(records)
+        while len(out) >= rows:
+            yield pd.DataFrame(out[:rows], columns=_COLUMNS)
+            del out[:rows]
+    yield pd.DataFrame(out, columns=_COLUMNS)
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out: list[tuple] = []
-        for key, fmt, enc, content in zip(batch["key"], batch["fmt"], batch["encoding"], batch["content"]):
-            out.extend(parse_file(int(key), fmt, enc, content))
-        yield pd.DataFrame(out, columns=["key", "status", "reason", "record_no", "header", "cells"])
+        files = zip(batch["key"], batch["fmt"], batch["encoding"], batch["content"])
+        yield from _chunks(parse_file(int(key), fmt, enc, content) for key, fmt, enc, content in files)
 
 
 def parse_uploads(files: DataFrame, key: str, path: str, encoding: str, content: str) -> DataFrame:
@@ -153,17 +169,14 @@ def parse_uploads(files: DataFrame, key: str, path: str, encoding: str, content:
     return wanted.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
+def _page_records(key: int, html: str) -> list[tuple]:
+    header, body = first_visible_table(html) or ([], [])
+    return [(key, "loaded", None, i, header, cells) for i, cells in enumerate(body, start=1)]
+
+
 def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out: list[tuple] = []
-        for key, html in zip(batch["key"], batch["html"]):
-            table = first_visible_table(html)
-            if table is None:
-                continue
-            header, body = table
-            for i, cells in enumerate(body, start=1):
-                out.append((int(key), "loaded", None, i, header, cells))
-        yield pd.DataFrame(out, columns=["key", "status", "reason", "record_no", "header", "cells"])
+        yield from _chunks(_page_records(int(key), html) for key, html in zip(batch["key"], batch["html"]))
 
 
 def parse_pages(pages: DataFrame, key: str, html: str) -> DataFrame:
@@ -172,11 +185,15 @@ def parse_pages(pages: DataFrame, key: str, html: str) -> DataFrame:
 
 
 def cell_map(header: Column, cells: Column) -> Column:
-    """Header name (``-`` read as ``_``) -> cell, for a record whose field count matches."""
+    """Header name (``-`` read as ``_``) -> cell, for a record whose field count matches.
+
+    Where names repeat, the first column of a name counts.
+    """
     names = F.transform(header, lambda h: F.regexp_replace(h, "-", "_"))
-    return F.map_from_arrays(names, cells)
+    named = F.zip_with(names, cells, lambda n, c: F.struct(n.alias("name"), c.alias("cell")))
+    return F.map_from_entries(F.filter(named, lambda x, i: F.array_position(names, x["name"]) == i + 1))
 
 
 def well_formed(header: Column, cells: Column) -> Column:
-    """The record has as many fields as the header, and header names are distinct."""
-    return (F.size(cells) == F.size(header)) & (F.size(F.array_distinct(header)) == F.size(header))
+    """The record has as many fields as the header."""
+    return F.size(cells) == F.size(header)

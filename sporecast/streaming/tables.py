@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -71,7 +72,9 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
-        except Exception:  # no commit yet: the folder does not exist
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise  # only a missing folder means that nothing is committed yet
             return None
 
     def version_before(self, batch_id: int) -> str | None:
