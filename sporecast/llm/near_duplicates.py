@@ -134,37 +134,47 @@ def set_id(hashes: np.ndarray) -> int | None:
     return int(_mixed(np.array([total + np.uint64(len(hashes))])).astype(np.int64)[0])
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """``a, b, agreeing``: sets that stand near each other in some order and agree on enough values."""
+def _candidates(distinct: DataFrame, one_each: bool) -> DataFrame:
+    """``a, b, agreeing``: sets of different groups that stand near each other in some order and agree on enough values.
+
+    With ``one_each``, each set is paired only with the likeliest of those before it in each order.
+    """
     size = 2 * PERMUTATIONS
     turned = F.expr(f"concat(substring(signature, turn + 1, {size}), substring(signature, 1, turn))")
     orders = distinct.select(
-        "set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(size // BANDS))).alias("turn")
-    ).select("turn", turned.alias("turned"), "set_id")
+        "set_id", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(size // BANDS))).alias("turn")
+    ).select("turn", turned.alias("turned"), "set_id", "group")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, turns, values = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, size), np.uint8)
+        ids, groups, turns, values = *(np.empty(0, np.int64) for _ in range(3)), np.empty((0, size), np.uint8)
         for batch in batches:
-            fresh = np.frombuffer(b"".join(batch["turned"].to_pylist()), np.uint8).reshape(-1, size)
             old = len(ids)
             ids = np.concatenate([ids, batch["set_id"].to_numpy()])
+            groups = np.concatenate([groups, batch["group"].to_numpy()])
             turns = np.concatenate([turns, batch["turn"].to_numpy()])
+            fresh = np.frombuffer(b"".join(batch["turned"].to_pylist()), np.uint8).reshape(-1, size)
             values = np.concatenate([values, fresh])
-            for back in range(1, NEIGHBOURS + 1):
+            agreeing = np.zeros((NEIGHBOURS, len(fresh)), np.int64)
+            for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 begin = max(old, back)
-                agreeing = (values[begin:] == values[begin - back : len(values) - back]).sum(axis=1)
-                near = np.flatnonzero((agreeing >= LEAST_AGREEING) & (turns[begin:] == turns[begin - back : len(turns) - back]))
-                one, other = ids[begin + near], ids[begin + near - back]
-                columns = [np.minimum(one, other), np.maximum(one, other), agreeing[near].astype(np.int64)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["a", "b", "agreeing"])
-            ids, turns, values = ids[-NEIGHBOURS:], turns[-NEIGHBOURS:], values[-NEIGHBOURS:]
+                before = slice(begin - back, len(ids) - back)
+                apart = (turns[begin:] == turns[before]) & (groups[begin:] != groups[before])
+                agreeing[back - 1, begin - old :] = apart * (values[begin:] == values[before]).sum(axis=1)
+            near = agreeing >= LEAST_AGREEING
+            if one_each:
+                near &= np.arange(NEIGHBOURS)[:, None] == agreeing.argmax(axis=0)
+            back, at = np.nonzero(near)
+            one, other = ids[old + at], ids[old + at - back - 1]
+            columns = [np.minimum(one, other), np.maximum(one, other), agreeing[near]]
+            yield pa.record_batch([pa.array(c) for c in columns], ["a", "b", "agreeing"])
+            ids, groups, turns, values = (x[-NEIGHBOURS:] for x in (ids, groups, turns, values))
 
     ordered = orders.repartitionByRange("turn", "turned").sortWithinPartitions("turn", "turned")
     return ordered.mapInArrow(compare, "a long, b long, agreeing long").distinct()
 
 
-def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``set_id, hashes`` of the documents with a ``row_key`` in ``chosen``."""
+def _full_sets(docs: DataFrame, distinct: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``set_id, hashes`` of every set in ``candidates``, from one document of each."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +183,10 @@ def _full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 columns = [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.record_batch(columns, ["set_id", "hashes"])
 
-    return docs.withColumn("row_key", _row_key()).join(chosen, "row_key", "left_semi").select("text").mapInArrow(hashed, "set_id long, hashes binary")
+    named = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = distinct.join(named, "set_id").select("row_key")
+    texts = docs.withColumn("row_key", _row_key()).join(chosen, "row_key", "left_semi").select("text")
+    return materialize(texts.mapInArrow(hashed, "set_id long, hashes binary"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,17 +205,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(confirm, "a long, b long")
 
 
-def _groups(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``node, component`` of all sets with a confirmed link.
 
-    Within a group of many copies most candidates say nothing new.  So each
-    round confirms only the likeliest ones between groups that are still
-    apart: first one for each set, then one for each pair of groups, then ever
-    more, until no candidate is left between different groups.
+    Within a group of many copies most candidates say nothing new.  So groups
+    are first joined by the likeliest candidate of each set in each order, and
+    only then are all neighbours that are still in different groups compared.
+    """
+    likeliest = materialize(_candidates(distinct.withColumn("group", F.col("set_id")), one_each=True))
+    sets = _full_sets(docs, distinct, likeliest)
+    closest = likeliest.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
+    groups = connected_components(materialize(_confirmed(closest, sets)))
+    groups = _joined(groups, likeliest.join(closest, ["a", "b"], "left_anti"), sets)
+
+    grouped = distinct.join(groups.toDF("set_id", "component"), "set_id", "left")
+    others = _candidates(grouped.withColumn("group", F.coalesce("component", "set_id")), one_each=False)
+    others = materialize(others.join(likeliest, ["a", "b"], "left_anti"))
+    return groups if others.isEmpty() else _joined(groups, others, _full_sets(docs, distinct, others))
+
+
+def _joined(groups: DataFrame, left: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` after joining those that a candidate in ``left`` links.
+
+    Each round confirms only the likeliest candidates between groups that are
+    still apart: first one for each pair of groups, then ever more, until no
+    candidate is left between different groups.
     """
-    closest = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
-    groups = connected_components(_confirmed(closest, sets))
-    left, shares = candidates.join(closest, ["a", "b"], "left_anti"), 1
+    shares = 1
     while True:
         group_a, group_b = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
         apart = materialize(
@@ -237,11 +266,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("row_key"), F.first("signature").alias("signature"))
     )
-    candidates = materialize(_candidates(distinct))
-    named = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = materialize(_full_sets(docs, distinct.join(named, "set_id").select("row_key")))
-
-    found = _groups(candidates, sets)
+    found = _groups(docs, distinct)
     joined = signed.drop("signature").join(found, F.col("set_id") == F.col("node"), "left")
     return joined.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
 
