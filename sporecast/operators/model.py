@@ -161,18 +161,20 @@ def fit(
 
     spark = rows.sparkSession
     types_out = tuple(types[f].simpleString() for f in features)
-    cube = training.count_cube(rows, label, features)
     # A small cube (classes x domain) comes to the driver in the same job that
-    # scans the input; larger ones are written to the shared folder instead.
+    # scans the input; larger ones are then written from the cache to the shared folder.
+    cube = training.count_cube(rows, label, features).persist()
     head = cube.limit(LOCAL_MODEL_MAX_CELLS + 1).collect()
     if len(head) <= LOCAL_MODEL_MAX_CELLS:
         training.check_cube_rows(head, label)
         local_cube = spark.createDataFrame(head, cube.schema)
+        cube.unpersist()
         lik = training.log_likelihoods(local_cube, alpha=alpha, force_smoothing=force_smoothing)
         lik_rows = lik.collect()
         likelihoods = spark.createDataFrame(lik_rows, lik.schema)
         return _from_local(spark, lik_rows, likelihoods, label, features, types_out, alpha, force_smoothing)
-    cube = materialize(cube)
+    counted, cube = cube, materialize(cube)
+    counted.unpersist()
     training.check_cube(cube, label)
     lik = materialize(training.log_likelihoods(cube, alpha=alpha, force_smoothing=force_smoothing))
     prior_rows = training.log_priors(cube, features[0]).collect()

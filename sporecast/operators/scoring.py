@@ -177,6 +177,12 @@ def _finish(
     return scored.selectExpr(*[_q(c) for c in base], "all_known", "first_unseen", *added)
 
 
+def _as_trained(value: Column, trained_type: str) -> Column:
+    """``value`` as the model spells it; what the trained type cannot hold stays as written."""
+    text = value.cast("string")
+    return text if trained_type == "string" else F.coalesce(text.try_cast(trained_type).cast("string"), text)
+
+
 def score(
     df: DataFrame,
     model: NaiveBayesModel,
@@ -197,7 +203,8 @@ def score(
     column of the same name).  ``features`` restricts scoring to a subset of
     the model's features; a name the model does not have is an error.
     ``scores`` is aligned with ``model.classes``.  ``names`` renames features
-    in ``first_unseen`` (``feature=value``).
+    in ``first_unseen`` (``feature=value``).  Values are read as the type the
+    feature was trained on, so the text ``5`` matches a trained 5.0.
     """
     if unseen not in _UNSEEN_MODES:
         raise ValueError(f"unseen must be one of {_UNSEEN_MODES}, got {unseen!r}")
@@ -205,8 +212,10 @@ def score(
     values = dict(values or {})
     for f in feats:
         values.setdefault(f, col(f))
+    types = dict(zip(model.features, model.feature_types, strict=True))
+    keys = {f: _as_trained(values[f], types[f]) for f in feats}
     small = [f for f in feats if model.domain_sizes.get(f, 0) <= literal_domain_max]
-    weights = {f: F.try_element_at(m, values[f].cast("string")) for f, m in _literal_lookups(model, small).items()}
+    weights = {f: F.try_element_at(m, keys[f]) for f, m in _literal_lookups(model, small).items()}
     drop: list[str] = []
     for i, f in enumerate(feats):
         if f in weights:
@@ -214,7 +223,7 @@ def score(
         table = _weights_table(model, f, i)
         est = model.domain_sizes.get(f, 0) * (len(model.classes) * 16 + 96)
         key = f"_lk{i}"
-        df = df.withColumn(key, values[f].cast("string"))
+        df = df.withColumn(key, keys[f])
         cond = [F.col(key) == F.col(f"_lv{i}")]
         if est <= broadcast_limit:
             table = F.broadcast(table)
@@ -245,36 +254,31 @@ def _prior_literals(model: NaiveBayesModel) -> list[Column]:
 # --------------------------------------------------------------------------- grouped models
 
 
-def _group_tables(
+def _packed_groups(
     likelihoods: DataFrame,
     priors: DataFrame,
     group_cols: Sequence[str],
     features: Sequence[str],
     classes: Sequence[str],
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Per feature a (group..., value) -> weights table, and a group -> priors table.
+) -> DataFrame:
+    """One row per group: its keys ``_g<j>``, each feature's map from value to weights ``_m<i>``, and ``_priors``.
 
     Arrays are aligned with ``classes``; a class absent from a group has a
     NULL prior and NULL weights, so it can never win there.
     """
     g = list(group_cols)
-    cls = F.array(*[F.lit(c) for c in classes])
+    aligned = lambda by_class: F.transform(F.array(*[F.lit(c) for c in classes]), lambda c: F.try_element_at(by_class, c))
     per_value = likelihoods.groupBy(*g, "feature", "value").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "log_prob"))).alias("_m")
     )
-    tables = {}
-    for i, f in enumerate(features):
-        tables[f] = per_value.where(F.col("feature") == F.lit(f)).select(
-            *[col(c).alias(f"_g{i}_{j}") for j, c in enumerate(g)],
-            F.col("value").alias(f"_k{i}"),
-            F.transform(cls, lambda c: F.try_element_at("_m", c)).alias(f"_w{i}"),
-        )
-    pri = priors.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("label", "log_prior"))).alias("_pm"))
-    pri = pri.select(
-        *[col(c).alias(f"_gp_{j}") for j, c in enumerate(g)],
-        F.transform(cls, lambda c: F.try_element_at("_pm", c)).alias("_priors"),
+    entry = F.struct("value", aligned(F.col("_m")))
+    weights = per_value.groupBy(*[col(c).alias(f"_l{j}") for j, c in enumerate(g)]).agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("feature") == f, entry))).alias(f"_m{i}") for i, f in enumerate(features)]
     )
-    return tables, pri
+    by_class = F.map_from_entries(F.collect_list(F.struct("label", "log_prior")))
+    packed = priors.groupBy(*[col(c).alias(f"_g{j}") for j, c in enumerate(g)]).agg(aligned(by_class).alias("_priors"))
+    same_group = [F.col(f"_g{j}").eqNullSafe(F.col(f"_l{j}")) for j in range(len(g))]
+    return packed.join(weights, on=same_group, how="left").drop(*[f"_l{j}" for j in range(len(g))])
 
 
 def score_grouped(
@@ -299,14 +303,11 @@ def score_grouped(
     Models of up to ``literal_cells_max`` likelihood rows and
     ``literal_groups_max`` groups in all are inlined as constant maps (group
     to index, value to per-group weights), so scoring is a projection with
-    no join at all.  Larger ones use lookup joins:
-
-    each feature's value is looked up in a (group, value) -> weights table
-    with one join per feature, and the group's priors with one more.  The
-    tables hold at most ``model_cells`` rows, which bounds their size: below
-    ``broadcast_limit`` the lookups are broadcast hash joins and the scored
-    table is not shuffled at all; above it they are salted shuffle joins, so a
-    hot group's rows spread over ``salt_buckets`` tasks.  Group keys match
+    no join at all.  Larger ones are packed into one row per group, which one
+    join brings to the group's rows.  ``model_cells`` bounds the size of the
+    packed models: below ``broadcast_limit`` they are broadcast and the scored
+    table is not shuffled at all; above it the join is salted, so a hot
+    group's rows spread over ``salt_buckets`` tasks.  Group keys match
     null-safely, so a NULL group (say, an unknown biome) is a group too.
     Rows whose group has no model get no prediction.
     """
@@ -322,39 +323,21 @@ def score_grouped(
             return _score_grouped_literal(
                 df, likelihoods, prior_rows, g, features, classes, values, unseen, keep_scores, keep_margin
             )
-    tables, pri = _group_tables(likelihoods, priors, g, features, classes)
-    small = model_cells * (len(classes) * 16 + 96) <= broadcast_limit
-    out = df.select("*", *[values[f].cast("string").alias(f"_v{i}") for i, f in enumerate(features)])
-    drop: list[str] = []
-    if not small:
-        # Shuffle joins: spread every (group, value) key over salt_buckets tasks
-        # so that a group holding a third of the rows never lands in one task;
-        # the small lookup tables are replicated once per salt value.
-        salt = F.pmod(F.xxhash64(*[F.col(f"_v{i}") for i in range(len(features))], *[col(c) for c in g]), F.lit(salt_buckets))
-        out = out.withColumn("_salt", salt.cast("int"))
-        drop.append("_salt")
-    for i, f in enumerate(features):
-        table = tables[f]
-        cond = [col(c).eqNullSafe(F.col(f"_g{i}_{j}")) for j, c in enumerate(g)] + [F.col(f"_v{i}") == F.col(f"_k{i}")]
-        if small:
-            table = F.broadcast(table)
-        else:
-            table = table.withColumn(f"_t{i}", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-            cond.append(F.col("_salt") == F.col(f"_t{i}"))
-            drop.append(f"_t{i}")
-        out = out.join(table, on=cond, how="left")
-        drop += [f"_g{i}_{j}" for j in range(len(g))] + [f"_k{i}", f"_v{i}", f"_w{i}"]
-    pri_table = F.broadcast(pri) if small else pri
-    out = out.join(pri_table, on=[col(c).eqNullSafe(F.col(f"_gp_{j}")) for j, c in enumerate(g)], how="left")
-    drop += [f"_gp_{j}" for j in range(len(g))] + ["_priors"]
-    weights = {f: F.col(f"_w{i}") for i, f in enumerate(features)}
+    models = _packed_groups(likelihoods, priors, g, features, classes)
+    same_group = [col(c).eqNullSafe(F.col(f"_g{j}")) for j, c in enumerate(g)]
+    keys = {f: values[f].cast("string") for f in features}
+    if model_cells * (len(classes) * 16 + 96) <= broadcast_limit:
+        out = df.join(F.broadcast(models), on=same_group, how="left")
+    else:
+        salt = F.pmod(F.xxhash64(*keys.values(), *[col(c) for c in g]), F.lit(salt_buckets)).cast("int")
+        models = models.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        out = df.withColumn("_salt", salt).join(models, on=[*same_group, F.col("_salt") == F.col("_bucket")], how="left")
+    weights = {f: F.try_element_at(F.col(f"_m{i}"), keys[f]) for i, f in enumerate(features)}
     prior_cols = [F.col("_priors")[k] for k in range(len(classes))]
+    drop = [*[f"_g{j}" for j in range(len(g))], *[f"_m{i}" for i in range(len(features))], "_priors", "_salt", "_bucket"]
     return _finish(out, features, values, weights, prior_cols, classes, unseen, keep_scores, keep_margin, {}, drop)
 
 
-_SEP = "\u0001"
-
-
 def _group_key(group_cols: Sequence[str]) -> Column:
     """One string per group value (NULL-safe), the same on the model and the rows."""
     return F.to_json(F.struct(*[col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]))

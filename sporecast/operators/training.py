@@ -113,19 +113,20 @@ def with_zero_cells(cube: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     """Add the zero cells so that every class lists each feature's whole domain.
 
     Every training row carries every feature, so the classes seen for any
-    feature are the group's classes.  The class list is gathered per
+    feature are the group's classes.  The set of classes is gathered per
     (group, feature) with a window over the small cube, then each
     (feature, value) cell is expanded to all classes - no join, no cross
     product of the data.
     """
     g = list(group_cols)
-    cells = cube.groupBy(*g, "feature", "value").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("_by_class")
-    )
     per_feature = Window.partitionBy(*g, "feature")
-    cells = cells.withColumn(
-        "_classes",
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_by_class")).over(per_feature)))),
+    cells = (
+        cube.withColumn("_classes", F.array_sort(F.collect_set("label").over(per_feature)))
+        .groupBy(*g, "feature", "value")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("_by_class"),
+            F.first("_classes").alias("_classes"),
+        )
     )
     expanded = F.transform(
         "_classes",

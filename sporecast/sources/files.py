@@ -15,6 +15,8 @@ splitting a file across tasks, so it is off by default.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +46,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_delimited(
     spark: SparkSession, path: str, sep: str = ",", encoding: str = "utf-8", multi_line: bool = False
 ) -> DataFrame:
-    """Delimited text with a header row, every cell kept as a string."""
+    """Delimited text with a header row, every cell kept as a string.
+
+    Several files match by column name, whatever the order of their columns;
+    a column that a file lacks is NULL in its rows.
+    """
     charset = _CHARSET_ALIASES.get(encoding.strip().lower(), encoding)
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
@@ -56,8 +62,27 @@ def read_delimited(
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .csv(path)
     )
+    table = reader.csv(path)
+    if len(table.inputFiles()) < 2:
+        return table
+    alike = _files_by_header(spark, path, charset)
+    if len(alike) == 1:
+        return table
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(files) for files in alike])
+
+
+def _files_by_header(spark: SparkSession, path: str, charset: str) -> list[list[str]]:
+    """The files under ``path``, those with the same first line together."""
+    lines = spark.read.schema("line string").option("sep", "\u0001").option("quote", "").option("encoding", charset).csv(path)
+    first = (
+        lines.where("_metadata.file_block_start = 0")
+        .select(F.col("_metadata.file_path").alias("file"), "line", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("line", "place").alias("header"))
+    )
+    groups = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()
+    return sorted([unquote(f) for f in r["files"]] for r in groups)
 
 
 def read_html_tables(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:

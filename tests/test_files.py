@@ -60,3 +60,11 @@ def test_errors(spark, folder):
         load_table(spark, str(folder / "none.html"))
     with pytest.raises(FileNotFoundError):
         load_table(spark, str(folder / "gone.csv"))
+
+
+def test_files_with_other_column_orders_match_by_name(spark, tmp_path):
+    (tmp_path / "part 1.csv").write_text("id,label,odor\n1,p,none\n2,e,foul\n")
+    (tmp_path / "part 2.csv").write_text("odor,id,label\nfoul,3,p\n")
+    (tmp_path / "part 3.csv").write_text("label,id\ne,4\n")
+    rows = load_table(spark, str(tmp_path / "part *.csv")).select("id", "label", "odor").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "p", "none"), (2, "e", "foul"), (3, "p", "foul"), (4, "e", None)]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sporecast.operators import requests as req
+from sporecast.operators import scoring
 from sporecast.operators.model import fit
 from sporecast.streaming.tables import VersionedTable
 
@@ -62,3 +64,20 @@ def test_versioned_table_rewrites_a_batch_idempotently(spark, tmp_path):
     merge(spark.createDataFrame([(2,)], "x int"), 1)
     merge(spark.createDataFrame([(2,)], "x int"), 1)
     assert sorted(r["x"] for r in table.read().collect()) == [1, 2]
+
+
+def test_request_values_match_the_trained_type_at_any_model_size(spark):
+    rows = [("e", 5.0, 1), ("e", 5.0, 2), ("p", 7.5, 3), ("p", 5.0, 3)]
+    model = fit(spark.createDataFrame(rows, "label string, width double, rings int"), "label", ["width", "rings"])
+    requests = [
+        (1, {"width": "5", "rings": "2"}),
+        (2, {"width": "7.50", "rings": "3"}),
+        (3, {"width": "wide", "rings": "3"}),
+        (4, {"width": "5", "rings": "2.5"}),
+    ]
+    table = spark.createDataFrame(requests, "id int, features map<string,string>")
+    values = {f: F.try_element_at("features", F.lit(f)) for f in model.features}
+    for sizes in ({}, {"literal_domain_max": 0}, {"literal_domain_max": 0, "broadcast_limit": 0}):
+        scored = scoring.score(table, model, values=values, **sizes).collect()
+        found = {r["id"]: (r["prediction"], r["first_unseen"]) for r in scored}
+        assert found == {1: ("e", None), 2: ("p", None), 3: (None, "width=wide"), 4: (None, "rings=2.5")}
