@@ -18,7 +18,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    before = None
     while True:
         both = links.union(links.select(b, a))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -27,9 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         hung = small.select(F.explode(F.array(F.struct(a, "least"), F.struct(b.alias("a"), "least"))).alias("x"))
         links = materialize(hung.select("x.a", F.col("x.least").alias("b")).where(a != b).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when all links are stars: a node hangs on one other node, or others hang on it.
+        child = F.struct(a.alias("node"), F.lit(1).alias("hung"))
+        parent = F.struct(b.alias("node"), F.lit(0).alias("hung"))
+        ends = links.select(F.explode(F.array(child, parent)).alias("x"))
+        places = ends.groupBy("x.node").agg((F.sum("x.hung") + F.max(1 - F.col("x.hung"))).alias("places"))
+        if places.where("places > 1").isEmpty():
             return links.select(a.alias("node"), b.alias("component")).union(
                 links.select(b.alias("node"), b.alias("component")).distinct()
             )
-        before = now
