@@ -2,10 +2,11 @@
 
 Min-max hashing keeps both the least and the greatest hash of a document's
 shingles under each permutation, so half the hash evaluations give a whole
-signature.  Candidates are neighbours when all signatures are sorted, once for
-each of several bands to start from: documents that agree on a band and on
-what follows it stand together, and no group of copies needs a task of its
-own.  Every link is then confirmed on the full shingle sets.
+signature.  Most copies are neighbours when all signatures are sorted, once for
+each of several bands to start from, which joins large groups at little cost.
+Then all documents that agree on any of many small buckets of values are
+compared, except within a group.  Every link is confirmed on the full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.llm.components import connected_components
+from sporecast.llm.near_vectors import _local_roots
 from sporecast.llm.tokens import text_slices
 from sporecast.session import materialize
 
@@ -27,6 +29,11 @@ BANDS = 16
 NEIGHBOURS = 8
 #: Values of 128 that must agree: five standard deviations below what a similarity of 0.75 gives.
 LEAST_AGREEING = 71
+#: Values that sets of one bucket share; a pair at 0.75 is apart in all 32 buckets with a chance of 5e-6.
+BUCKET_VALUES = 4
+#: Most sets, and shingles in them, that a task compares with as many others; more are dealt to several tasks.
+PART_ROWS = 1000
+PART_SHINGLES = 2_000_000
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -134,23 +141,19 @@ def set_id(hashes: np.ndarray) -> int | None:
     return int(_mixed(np.array([total + np.uint64(len(hashes))])).astype(np.int64)[0])
 
 
-def _candidates(distinct: DataFrame, one_each: bool) -> DataFrame:
-    """``a, b, agreeing``: sets of different groups that stand near each other in some order and agree on enough values.
-
-    With ``one_each``, each set is paired only with the likeliest of those before it in each order.
-    """
+def _likeliest(distinct: DataFrame) -> DataFrame:
+    """``a, b, agreeing``: each set with the likeliest of those just before it in each order, if they agree on enough values."""
     size = 2 * PERMUTATIONS
     turned = F.expr(f"concat(substring(signature, turn + 1, {size}), substring(signature, 1, turn))")
     orders = distinct.select(
-        "set_id", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(size // BANDS))).alias("turn")
-    ).select("turn", turned.alias("turned"), "set_id", "group")
+        "set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(size // BANDS))).alias("turn")
+    ).select("turn", turned.alias("turned"), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, groups, turns, values = *(np.empty(0, np.int64) for _ in range(3)), np.empty((0, size), np.uint8)
+        ids, turns, values = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, size), np.uint8)
         for batch in batches:
             old = len(ids)
             ids = np.concatenate([ids, batch["set_id"].to_numpy()])
-            groups = np.concatenate([groups, batch["group"].to_numpy()])
             turns = np.concatenate([turns, batch["turn"].to_numpy()])
             fresh = np.frombuffer(b"".join(batch["turned"].to_pylist()), np.uint8).reshape(-1, size)
             values = np.concatenate([values, fresh])
@@ -158,21 +161,109 @@ def _candidates(distinct: DataFrame, one_each: bool) -> DataFrame:
             for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 begin = max(old, back)
                 before = slice(begin - back, len(ids) - back)
-                apart = (turns[begin:] == turns[before]) & (groups[begin:] != groups[before])
-                agreeing[back - 1, begin - old :] = apart * (values[begin:] == values[before]).sum(axis=1)
-            near = agreeing >= LEAST_AGREEING
-            if one_each:
-                near &= np.arange(NEIGHBOURS)[:, None] == agreeing.argmax(axis=0)
+                same_order = turns[begin:] == turns[before]
+                agreeing[back - 1, begin - old :] = same_order * (values[begin:] == values[before]).sum(axis=1)
+            near = (agreeing >= LEAST_AGREEING) & (np.arange(NEIGHBOURS)[:, None] == agreeing.argmax(axis=0))
             back, at = np.nonzero(near)
             one, other = ids[old + at], ids[old + at - back - 1]
             columns = [np.minimum(one, other), np.maximum(one, other), agreeing[near]]
             yield pa.record_batch([pa.array(c) for c in columns], ["a", "b", "agreeing"])
-            ids, groups, turns, values = (x[-NEIGHBOURS:] for x in (ids, groups, turns, values))
+            ids, turns, values = (x[-NEIGHBOURS:] for x in (ids, turns, values))
 
     ordered = orders.repartitionByRange("turn", "turned").sortWithinPartitions("turn", "turned")
     return ordered.mapInArrow(compare, "a long, b long, agreeing long").distinct()
 
 
+def _buckets(grouped: DataFrame) -> DataFrame:
+    """``bucket, set_id, group``: each set once for every few values of its signature."""
+    buckets = 2 * PERMUTATIONS // BUCKET_VALUES
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, BUCKET_VALUES, buckets)
+            codes = np.zeros((len(values), buckets), np.int64) + np.arange(buckets)
+            for n in range(BUCKET_VALUES):  # far apart in the signature, so from different permutations
+                codes = codes << 8 | values[:, n]
+            columns = [codes.reshape(-1), *(np.repeat(batch[c].to_numpy(), buckets) for c in ("set_id", "group"))]
+            yield pa.record_batch([pa.array(c) for c in columns], ["bucket", "set_id", "group"])
+
+    return grouped.select("set_id", "group", "signature").mapInArrow(place, "bucket long, set_id long, group long")
+
+
+def _in_blocks(rows: DataFrame, key: str, parts: DataFrame) -> DataFrame:
+    """``rows`` with the ``part`` of their ``key`` they are dealt to, once for each pair of parts (``low, high``) it is in."""
+    dealt = rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(1)), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, cast(parts as int) - 1)"))).drop("parts")
+    return dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+
+
+def _near_pairs(block: pa.Table) -> np.ndarray:
+    """Places of rows of different groups, one from each part of a block, that agree on enough values, and on how many."""
+    low, high = block["low"][0].as_py(), block["high"][0].as_py()
+    part, group = block["part"].to_numpy(), block["group"].to_numpy()
+    values = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(part), -1).T
+    ones, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    against, groups = np.ascontiguousarray(values[:, others]), group[others]
+    found = [np.empty((3, 0), np.int64)]
+    for i in ones:
+        agreeing = (values[:, i, None] == against).sum(axis=0, dtype=np.uint8)
+        near = (agreeing >= LEAST_AGREEING) & (groups != group[i])
+        if low == high:
+            near &= others > i
+        if near.any():
+            found.append(np.stack([np.full(near.sum(), i), others[near], agreeing[near]]))
+    return np.concatenate(found, axis=1)
+
+
+def _clusters(grouped: DataFrame) -> DataFrame:
+    """``node, component`` of all sets that may link with one of another group; sets that may link share a component."""
+
+    def gather(block: pa.Table) -> pa.Table:
+        one, other, _ = _near_pairs(block)
+        node, near = block["set_id"].to_numpy(), np.union1d(one, other)
+        return pa.table({"a": node[near], "b": node[_local_roots(len(node), one, other)[near]]})
+
+    placed = _buckets(grouped)
+    sizes = placed.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("rows"))
+    parts = sizes.where("least < most").select("bucket", F.ceil(F.col("rows") / PART_ROWS).alias("parts"))
+    rows = _in_blocks(placed, "bucket", parts).join(grouped.select("set_id", "signature"), "set_id")
+    return connected_components(materialize(rows.groupBy("bucket", "low", "high").applyInArrow(gather, "a long, b long")))
+
+
+def _links(grouped: DataFrame, clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: links that join all groups which a confirmed link within a cluster joins."""
+
+    def link(block: pa.Table) -> pa.Table:
+        one, other, agreeing = _near_pairs(block)
+        order = np.lexsort((-agreeing, one))
+        likeliest = np.diff(one[order], prepend=-1) != 0
+        order = np.concatenate([order[likeliest], order[~likeliest]])  # what these join needs no more comparing
+        hashes = block["hashes"].to_pylist()
+        ends = np.cumsum([len(x) // 8 for x in hashes])
+        known, places = np.unique(np.frombuffer(b"".join(hashes), np.uint64), return_inverse=True)
+        sets, marks, marked = np.split(places, ends[:-1]), np.zeros(len(known), bool), -1
+        joined, linked = block["group"].to_numpy().copy(), []
+        for i, j in zip(one[order].tolist(), other[order].tolist(), strict=True):
+            if joined[i] == joined[j]:
+                continue
+            if i != marked:
+                marks[sets[marked]] = False
+                marks[sets[i]] = True
+                marked = i
+            shared = np.count_nonzero(marks[sets[j]])
+            if 100 * shared >= 75 * (len(sets[i]) + len(sets[j]) - shared):
+                linked.append((i, j))
+                joined[joined == joined[j]] = joined[i]
+        a, b = block["set_id"].to_numpy()[np.array(linked, np.int64).reshape(-1, 2)].T
+        return pa.table({"a": a, "b": b})
+
+    rows = sets.join(clusters.toDF("set_id", "cluster"), "set_id")
+    most = F.greatest(F.count("*") / PART_ROWS, F.sum(F.octet_length("hashes")) / (8 * PART_SHINGLES))
+    parts = rows.groupBy("cluster").agg(F.ceil(most).alias("parts"))
+    rows = rows.join(grouped.select("set_id", "group", "signature"), "set_id")
+    return _in_blocks(rows, "cluster", parts).groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long")
+
+
 def _full_sets(docs: DataFrame, distinct: DataFrame, candidates: DataFrame) -> DataFrame:
     """``set_id, hashes`` of every set in ``candidates``, from one document of each."""
 
@@ -209,47 +300,36 @@ def _groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``node, component`` of all sets with a confirmed link.
 
     Within a group of many copies most candidates say nothing new.  So groups
-    are first joined by the likeliest candidate of each set in each order, and
-    only then are all neighbours that are still in different groups compared.
+    are first joined by the likeliest candidates of each set, and only then
+    are all sets that are still in different groups compared.
     """
-    likeliest = materialize(_candidates(distinct.withColumn("group", F.col("set_id")), one_each=True))
+    likeliest = materialize(_likeliest(distinct))
     sets = _full_sets(docs, distinct, likeliest)
     closest = likeliest.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a"))
     groups = connected_components(materialize(_confirmed(closest, sets)))
     groups = _joined(groups, likeliest.join(closest, ["a", "b"], "left_anti"), sets)
 
     grouped = distinct.join(groups.toDF("set_id", "component"), "set_id", "left")
-    others = _candidates(grouped.withColumn("group", F.coalesce("component", "set_id")), one_each=False)
-    others = materialize(others.join(likeliest, ["a", "b"], "left_anti"))
-    return groups if others.isEmpty() else _joined(groups, others, _full_sets(docs, distinct, others))
+    grouped = materialize(grouped.select("set_id", F.coalesce("component", "set_id").alias("group"), "signature"))
+    clusters = _clusters(grouped)
+    if clusters.isEmpty():
+        return groups
+    links = materialize(_links(grouped, clusters, _full_sets(docs, distinct, clusters.toDF("a", "b"))))
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").union(links))
 
 
 def _joined(groups: DataFrame, left: DataFrame, sets: DataFrame) -> DataFrame:
-    """``groups`` after joining those that a candidate in ``left`` links.
-
-    Each round confirms only the likeliest candidates between groups that are
-    still apart: first one for each pair of groups, then ever more, until no
-    candidate is left between different groups.
-    """
-    shares = 1
-    while True:
-        group_a, group_b = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
-        apart = materialize(
-            left.select("a", "b", "agreeing")
-            .join(groups.toDF("a", "group_a"), "a", "left")
-            .join(groups.toDF("b", "group_b"), "b", "left")
-            .where(group_a != group_b)
-            .select("a", "b", "agreeing", F.least(group_a, group_b).alias("low"), F.greatest(group_a, group_b).alias("high"))
-        )
-        if apart.isEmpty():
-            return groups
-        share = F.pmod(F.xxhash64("a", "b"), F.lit(shares))
-        likeliest = apart.groupBy("low", "high", share).agg(F.max_by(F.struct("a", "b"), "agreeing").alias("pair"))
-        chosen = materialize(likeliest.select("pair.*"))
-        links = materialize(_confirmed(chosen, sets))
-        if not links.isEmpty():
-            groups = connected_components(groups.toDF("a", "b").union(links))
-        left, shares = apart.join(chosen, ["a", "b"], "left_anti"), shares * 16
+    """``groups`` after confirming, for each two of them, the likeliest candidate in ``left`` between them."""
+    group_a, group_b = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
+    apart = (
+        left.join(groups.toDF("a", "group_a"), "a", "left")
+        .join(groups.toDF("b", "group_b"), "b", "left")
+        .where(group_a != group_b)
+        .groupBy(F.least(group_a, group_b), F.greatest(group_a, group_b))
+        .agg(F.max_by(F.struct("a", "b"), "agreeing").alias("pair"))
+    )
+    links = materialize(_confirmed(materialize(apart.select("pair.*")), sets))
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").union(links))
 
 
 def _row_key() -> Column:

@@ -114,6 +114,21 @@ def test_near_duplicates_match_brute_force(documents):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == sorted(map(str, expected))
 
 
+def test_one_original_of_many_unlike_copies(spark):
+    """Copies made up for the test, each edited in other places, link with their original but not with each other."""
+    rng = random.Random(5)
+    original = [f"w{n}" for n in range(604)]
+    texts = [original]
+    for n in range(2000):
+        copy = original.copy()
+        for at in rng.sample(range(2, 600, 5), 14):
+            copy[at] = f"edit{n}"
+        texts.append(copy)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows.repartition(8))
+    assert [tuple(r) for r in found.groupBy("component_id").count().collect()] == [(0, 2001)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
