@@ -131,17 +131,13 @@ def shared_lines(ones: list[str], others: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The lines that stay, given those of the nearest page (none: nothing is shared)."""
-    marked = any(line.in_article for line in lines)
-    shared = shared_lines([x.text for x in lines], [x.text for x in neighbour]) if neighbour else set()
-    kept = []
-    for i, line in enumerate(lines):
-        if line.in_article:
-            if i not in shared or not line.only_links:
-                kept.append(line.text)
-        elif not marked and i not in shared:
-            kept.append(line.text)
-    return "\n".join(kept)
+    """The lines that stay, given those of the nearest page; without any, a marked article alone stays."""
+    if neighbour:
+        shared = shared_lines([x.text for x in lines], [x.text for x in neighbour])
+    else:
+        marked = any(x.in_article for x in lines)
+        shared = {i for i, x in enumerate(lines) if marked and not x.in_article}
+    return "\n".join(x.text for i, x in enumerate(lines) if i not in shared or (x.in_article and not x.only_links))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -150,7 +146,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text.  Pages with a null URL stand
     together as one host.  A page that is the first or last of its host, or
     of a task's range, is compared with the neighbour it has; one without any
-    keeps all lines outside marked parts.  Repeated rows stay.
+    keeps its marked article, or else all lines outside marked parts.  Repeated
+    rows stay.
     """
     columns = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

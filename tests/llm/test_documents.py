@@ -216,6 +216,12 @@ def test_main_text_drops_shared_and_marked_lines(spark):
     assert all(len(t) == n for t, n in texts.values())
 
 
+def test_main_text_beside_teasers_marked_as_articles():
+    page = "<div><p>Site name</div><div><p>{0} body</div><article><p>Teaser</article>"
+    one, other = (main_text.page_lines(page.format(x)) for x in ("First", "Second"))
+    assert main_text.main_text(one, other) == "First body\nTeaser"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(300):
