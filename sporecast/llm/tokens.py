@@ -1,18 +1,20 @@
 """Token ids of whole texts, fast enough for a corpus.
 
-The tokenizer drops white space and never joins characters across it, so a
-text's ids are the ids of its space-separated words in order.  Words repeat
+The usual tokenizer drops white space and never joins characters across it, so
+a text's ids are the ids of its space-separated words in order.  Words repeat
 far more often than texts, so each batch looks up its distinct words once, and
-each worker keeps the ids of the words it has met, up to a fixed number.
+each worker keeps the ids of the words it has met, up to a fixed size.
+Tokenizers of another kind encode whole texts.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import sys
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 1
-WORDS_KEPT = 1_200_000
+KEPT_BYTES = 64_000_000
+# Says whether a tokenizer drops white space, lower-cases and parts letters from full stops.
+PROBE = "Ab  cD\tef. gh,\nI"
 
 
 def default_tokenizer() -> str:
@@ -40,35 +44,51 @@ def _byte_letters() -> dict[int, str]:
 class WordIds(dict):
     """Maps a word without spaces to its ids, as unsigned 32-bit integers (little-endian on all machines Spark runs on)."""
 
-    def __init__(self, path: str, kept: int = WORDS_KEPT):
+    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.kept = kept
         self.byte_letters = _byte_letters()
+        self.half = kept_bytes // 2
+        self.size = 0
+        self.older: dict[str, bytes] = {}
+        parts = [self.ids(part) for part in ("ab", "cd", "ef", ".", "gh", ",", "i")]
+        self.by_word = self.ids(PROBE) == b"".join(parts)
+
+    def ids(self, text: str) -> bytes:
+        """What the tokenizer itself makes of ``text``."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self[word.lower()]
-        if word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
-            # One piece of letters that normalising leaves alone: the model can take it at once.
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_letters)
-            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.older.pop(word, None)
+        if ids is None:
+            if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
+                return self[word[:-1]] + self[word[-1]]
+            if word.isascii() and word.isalpha() and not word.islower():
+                return self[word.lower()]
+            if word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
+                # One piece of letters that normalising leaves alone: the model can take it at once.
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_letters)
+                ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            else:
+                ids = self.ids(word)
         if len(word) < 100:
-            if len(self) >= self.kept:
+            if self.size > self.half:  # words not met again since the last time are forgotten
+                self.older, self.size = dict(self), 0
                 self.clear()
             self[word] = ids
+            self.size += sys.getsizeof(word) + sys.getsizeof(ids) + 100
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins in it (and the last one ends)."""
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        if self.by_word:
+            words = pc.ascii_split_whitespace(texts)
+        else:
+            words = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
         coded = words.flatten().dictionary_encode()
-        known = [self[w] for w in coded.dictionary.to_pylist()]
+        known = [(self.__getitem__ if self.by_word else self.ids)(w) for w in coded.dictionary.to_pylist()]
         flat = np.frombuffer(b"".join(known), dtype=np.uint32)
         lengths = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         starts = np.cumsum(lengths) - lengths
@@ -80,7 +100,7 @@ class WordIds(dict):
         return ids, bounds
 
 
-def text_slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Runs of rows of about ``size`` bytes (a longer text comes alone), each with its first row's number."""
     ends = np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False))
     first = 0
@@ -98,23 +118,26 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def token_batches(
+    batches: Iterator[pa.RecordBatch], tokenizer: str, kept: Sequence[str] = ("doc_id",), end_id: int = END_ID
+) -> Iterator[pa.RecordBatch]:
+    """The columns ``kept`` and ``ids``: each text's token ids and the end id, as little-endian unsigned 32-bit integers."""
+    words = word_ids(tokenizer)
+    for batch in batches:
+        for first, texts in text_slices(batch["text"]):
+            ids, bounds = words.encode(texts)
+            ids = np.insert(ids, bounds[1:], end_id)
+            ends = (bounds + np.arange(len(bounds))) * 4
+            column = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]
+            )
+            yield pa.record_batch([*(batch[c].slice(first, len(texts)) for c in kept), column.cast(pa.binary())], [*kept, "ids"])
+
+
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, ids``: each text's token ids and the end id, as little-endian unsigned 32-bit integers.
+    """``doc_id, ids`` as :func:`token_batches` gives them.
 
     A null or empty text has the end id alone.  Repeated rows stay; other columns are left out.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer)
-        for batch in batches:
-            for first, texts in text_slices(batch["text"]):
-                ids, bounds = words.encode(texts)
-                ids = np.insert(ids, bounds[1:], END_ID)
-                ends = (bounds + np.arange(len(bounds))) * 4
-                column = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]
-                )
-                yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), column.cast(pa.binary())], ["doc_id", "ids"])
-
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(encode, "doc_id long, ids binary")
+    return columns.mapInArrow(lambda batches: token_batches(batches, tokenizer), "doc_id long, ids binary")
