@@ -103,3 +103,9 @@ def utc_hour(ts: Column) -> Column:
 def sorted_join(arr: Column, sep: str = ", ") -> Column:
     """Sort an array of strings by code point and join it; NULL when empty."""
     return F.when(F.size(arr) > 0, F.array_join(F.sort_array(arr), sep))
+
+
+def whole_number(text: Column) -> Column:
+    """The integer that ``text`` writes, however it does so (``7``, ``07``, ``7.0``); NULL for anything else."""
+    exact = text.try_cast("decimal(38, 18)")
+    return F.coalesce(text.try_cast("bigint"), F.when(exact == F.floor(exact), exact.try_cast("bigint")))

@@ -19,17 +19,19 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def outcome_pairs(
-    scored: DataFrame, label: str, prediction: str = "prediction", group_cols: Sequence[str] = ()
+    scored: DataFrame, label: str, prediction: str = "prediction", group_cols: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Rows per (group..., prediction, label): a tiny table, one aggregation.
 
     Every metric is derived from these pairs.  Grouping on the prediction
     (instead of several conditional counts over it) keeps the scoring
-    expressions that define the prediction single in the plan.
+    expressions that define the prediction single in the plan.  A row counts
+    once, or as often as its integer column ``weight`` says.
     """
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return scored.groupBy(
         *group_cols, F.col(prediction).alias("_p"), F.col(label).cast("string").alias("_y")
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    ).agg(rows.alias("_n"))
 
 
 def confusion_counts(
@@ -38,9 +40,10 @@ def confusion_counts(
     pos_label: str,
     prediction: str = "prediction",
     group_cols: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """tp, fp, tn, fn (and ``n``, ``exact``) over rows with a non-null prediction."""
-    pairs = outcome_pairs(scored, label, prediction, group_cols).where(F.col("_p").isNotNull())
+    pairs = outcome_pairs(scored, label, prediction, group_cols, weight).where(F.col("_p").isNotNull())
     p, y, n = F.col("_p"), F.col("_y"), F.col("_n")
     pos = F.lit(pos_label)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +92,18 @@ class NaiveBayesModel:
             "force_smoothing": self.force_smoothing,
         }
 
+    def with_class_order(self, classes: Sequence[str]) -> NaiveBayesModel:
+        """The same model, with score ties going to the class that comes first in ``classes``."""
+        if sorted(classes) != sorted(self.classes):
+            raise ValueError(f"not the model's classes: {', '.join(classes)}")
+        place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")).cast("int")
+        moved = [self.classes.index(c) for c in classes]
+        weights = self.local_weights and {
+            f: {v: [w[i] for i in moved] for v, w in values.items()} for f, values in self.local_weights.items()
+        }
+        priors = self.priors.withColumn("class_rank", place)
+        return replace(self, priors=priors, classes=tuple(classes), local_weights=weights)
+
     # ------------------------------------------------------------- persistence
     def save(self, path: str) -> None:
         """Write priors, likelihoods and metadata as Parquet under ``path``."""
@@ -138,13 +150,15 @@ def fit(
     features: Sequence[str],
     alpha: float = 1.0,
     force_smoothing: bool = False,
+    weight: str | None = None,
 ) -> NaiveBayesModel:
     """Fit a categorical Naive Bayes model from a training table.
 
     Scans ``rows`` once to build the count cube, which is checkpointed; the
     priors and likelihoods are derived from it.  Raises ``ValueError`` on an
     empty table, on a null label or feature value (naming the column) and on
-    a negative ``alpha``.  Class ties go to the smaller label.
+    a negative ``alpha``.  Class ties go to the smaller label.  ``weight`` names
+    an integer column saying how often each row counts.
     """
     features = tuple(features)
     if alpha < 0:
@@ -163,7 +177,7 @@ def fit(
     types_out = tuple(types[f].simpleString() for f in features)
     # A small cube (classes x domain) comes to the driver in the same job that
     # scans the input; larger ones are then written from the cache to the shared folder.
-    cube = training.count_cube(rows, label, features).persist()
+    cube = training.count_cube(rows, label, features, weight=weight).persist()
     head = cube.limit(LOCAL_MODEL_MAX_CELLS + 1).collect()
     if len(head) <= LOCAL_MODEL_MAX_CELLS:
         training.check_cube_rows(head, label)

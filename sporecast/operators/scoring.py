@@ -37,7 +37,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporecast.functions.columns import col
+from sporecast.functions.columns import col, whole_number
 from sporecast.operators.model import NaiveBayesModel
 
 LITERAL_DOMAIN_MAX = 256
@@ -45,6 +45,7 @@ LITERAL_GROUPED_CELLS_MAX = 100_000
 LITERAL_GROUPS_MAX = 1_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _UNSEEN_MODES = ("null", "ignore", "fail")
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def check_features(model: NaiveBayesModel, features: Sequence[str] | None) -> tuple[str, ...]:
@@ -180,7 +181,10 @@ def _finish(
 def _as_trained(value: Column, trained_type: str) -> Column:
     """``value`` as the model spells it; what the trained type cannot hold stays as written."""
     text = value.cast("string")
-    return text if trained_type == "string" else F.coalesce(text.try_cast(trained_type).cast("string"), text)
+    if trained_type == "string":
+        return text
+    number = whole_number(text) if trained_type in _WHOLE_TYPES else text.try_cast(trained_type)
+    return F.coalesce(number.cast("string"), text)
 
 
 def score(
@@ -204,7 +208,8 @@ def score(
     the model's features; a name the model does not have is an error.
     ``scores`` is aligned with ``model.classes``.  ``names`` renames features
     in ``first_unseen`` (``feature=value``).  Values are read as the type the
-    feature was trained on, so the text ``5`` matches a trained 5.0.
+    feature was trained on, so the text ``5`` matches a trained 5.0,
+    and ``7.0`` a trained 7.
     """
     if unseen not in _UNSEEN_MODES:
         raise ValueError(f"unseen must be one of {_UNSEEN_MODES}, got {unseen!r}")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporecast.functions.columns import col
+from sporecast.session import materialize
 
 TARGET_BUCKET_ROWS = 50_000
 MAX_BUCKET_BITS = 16
@@ -126,6 +127,40 @@ def _cut_schema(hashed: DataFrame, ids: Sequence[str]) -> str:
     return f"_label string, _cut struct<_h: bigint, {fields}>"
 
 
+def split_counts(
+    df: DataFrame, label: str, columns: Sequence[str], test_share: float = 0.3, seed: int = 42
+) -> DataFrame:
+    """A stratified split of rows that have no key: ``label``, ``columns``, ``train_rows`` and ``test_rows``.
+
+    Equal rows are counted, and the distinct ones ordered by a seeded hash of
+    their values.  Each class's quota is then cut off by count, so the split
+    depends on the rows and the seed alone, on any partitioning and with any
+    number of equal rows.  Sizes are those of :func:`stratified_split`.
+    """
+    names = [label, *columns]
+    counted = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("_n"))
+    # Nulls would not change the hash, so their places are hashed as well.
+    nulls = [col(c).isNull() for c in columns]
+    hashed = materialize(counted.withColumn("_h", F.xxhash64(F.lit(seed), *[col(c) for c in columns], *nulls)))
+    counts = {r[0]: int(r[1]) for r in hashed.groupBy(col(label).cast("string")).agg(F.sum("_n")).collect()}
+    if None in counts:
+        raise ValueError(f"the label column {label} has nulls")
+    quotas = class_quotas(counts, test_share)
+    bits = bucket_bits(max(counts.values()))
+    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long")
+    dealt = hashed.withColumn("_b", bucket).withColumn("_label", col(label).cast("string"))
+    earlier = Window.partitionBy("_label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bases = dealt.groupBy("_label", "_b").agg(F.sum("_n").alias("_sum"))
+    bases = bases.select("_label", "_b", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
+    spark = df.sparkSession
+    quota = spark.createDataFrame(list(quotas.items()), "_label string, _quota long")
+    within = Window.partitionBy("_label", "_b").orderBy("_h", *[col(c) for c in columns])
+    before = F.col("_base") + F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    train = F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_quota") - before)).cast("long")
+    placed = dealt.join(bases, ["_label", "_b"]).join(F.broadcast(quota), "_label").withColumn("train_rows", train)
+    return placed.select(*[col(c) for c in names], "train_rows", (F.col("_n") - F.col("train_rows")).alias("test_rows"))
+
+
 def kfold_assign(
     df: DataFrame,
     label: str,

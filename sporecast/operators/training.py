@@ -67,19 +67,25 @@ def count_cube(
     label: str,
     features: Sequence[str],
     group_cols: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per (group..., label, feature, value); only non-zero cells.
 
     One scan and one hash aggregation with map-side combine, so a hot class,
-    group or value is pre-aggregated before the shuffle.
+    group or value is pre-aggregated before the shuffle.  With ``weight``, a
+    row counts as often as that integer column says, also a negative number of times.
     """
     if not features:
         raise ValueError("at least one feature is needed")
-    return (
-        long_form(rows, label, features, group_cols)
-        .groupBy(*group_cols, "label", "feature", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    if weight is None:
+        return (
+            long_form(rows, label, features, group_cols)
+            .groupBy(*group_cols, "label", "feature", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+    long = long_form(rows, label, features, [*group_cols, weight])
+    cube = long.groupBy(*group_cols, "label", "feature", "value").agg(F.sum(col(weight)).cast("long").alias("n"))
+    return cube.where("n <> 0")
 
 
 def check_cube(cube: DataFrame, label: str) -> int:

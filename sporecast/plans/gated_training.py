@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.operators import cleaning, evaluation, scoring, splitting
-from sporecast.operators.model import fit
+from sporecast.operators.model import NaiveBayesModel, fit
 from sporecast.session import materialize, new_job_dir
 from sporecast.sources.files import load_table
 
@@ -71,11 +71,17 @@ def train_and_gate(
     )
     row = evaluation.accuracy_gate(report, min_accuracy).collect()[0]
     evaluation.enforce_gate(row)
-    out_dir = output_dir or new_job_dir(spark, "model")
+    publish(model, output_dir)
+    return spark.createDataFrame([tuple(row[c] for c in REPORT_COLUMNS)], REPORT_SCHEMA)
+
+
+def publish(model: NaiveBayesModel, output_dir: str | None = None) -> str:
+    """Writes the model's tables and its feature schema, and returns their folder."""
+    out_dir = output_dir or new_job_dir(model.priors.sparkSession, "model")
     model.save(f"{out_dir}/model")
     model.feature_schema().write.mode("overwrite").parquet(f"{out_dir}/feature_schema")
     log.info("published model and feature schema to %s", out_dir)
-    return spark.createDataFrame([tuple(row[c] for c in REPORT_COLUMNS)], REPORT_SCHEMA)
+    return out_dir
 
 
 def train_from_file(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sporecast.operators import evaluation, scoring, splitting, training
 from sporecast.operators.model import NaiveBayesModel, feature_domain, fit, load_model
+from sporecast.operators.running import totals_before
 from sporecast.plans.specimens import (
     FEATURES,
     ID,
@@ -24,7 +25,7 @@ from sporecast.plans.specimens import (
     request_key,
     time_split,
 )
-from sporecast.session import new_job_dir
+from sporecast.session import materialize, new_job_dir
 
 
 def trained_model(spark: SparkSession, data_dir: str, force_smoothing: bool = False, alpha: float = 1.0):
@@ -213,6 +214,37 @@ def misclassified_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# How many of 1000 poisonous specimens a cutoff may miss.
+TOLERATED_MISSES = (0, 1, 10, 50)
+
+
+def poisonous_cutoffs(spark: SparkSession, data_dir: str, rates=TOLERATED_MISSES) -> DataFrame:
+    """Per tolerated rate of missed poisonous specimens, the highest score cutoff that keeps it.
+
+    A cutoff flags the scorable hold-out rows whose score for p exceeds that
+    for e by at least so much; rows with equal margins are flagged together.
+    """
+    model, scored = _scored_test(spark, data_dir, keep_scores=True)
+    place = {c: F.col("scores")[i] for i, c in enumerate(model.classes)}
+    margin = F.round(place["p"] - place["e"], 6) if {"p", "e"} <= set(place) else F.lit(None).cast("double")
+    known = scored.where("all_known").select(margin.alias("margin"), LABEL).where("margin IS NOT NULL")
+    by_margin = known.groupBy("margin").agg(F.count_if(F.col(LABEL) == "p").alias("p"), F.count_if(F.col(LABEL) == "e").alias("e"))
+    running = materialize(totals_before(by_margin, "margin", ["p", "e"]))
+    all_p, all_e = (int(x or 0) for x in running.agg(F.sum("p"), F.sum("e")).first())
+    best = [
+        F.max(F.when(F.col("p_before") * 1000 <= rate * all_p, F.struct("margin", "p_before", "e_before"))).alias(f"r{i}")
+        for i, rate in enumerate(rates)
+    ]
+    found = running.agg(*best).first()
+    rows = [
+        (rate, *((c["margin"], all_p, all_e, c["p_before"], all_e - c["e_before"]) if c else (None, all_p, all_e, 0, 0)))
+        for rate, c in zip(rates, found)
+    ]
+    return spark.createDataFrame(
+        rows, "misses_per_1000 int, cutoff double, poisonous_rows bigint, edible_rows bigint, missed bigint, false_alarms bigint"
+    )
+
+
 # ---------------------------------------------------------------------- evaluation
 
 

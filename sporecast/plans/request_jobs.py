@@ -15,6 +15,7 @@ from sporecast.operators import requests as req
 from sporecast.operators.model import NaiveBayesModel
 from sporecast.plans.model_jobs import model_for_requests
 from sporecast.plans.specimens import FEATURES, read_table, request_key
+from sporecast.session import materialize
 
 EXPECTED_KEYS = tuple(request_key(f) for f in FEATURES)
 KEY_NAMES = {f: request_key(f) for f in FEATURES}
@@ -51,8 +52,9 @@ def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_for_requests(spark, data_dir)
     scored = scored_requests(distinct_requests(_requests(spark, data_dir)), model)
     counts = scored.groupBy("status", "detail").agg(F.count(F.lit(1)).alias("requests"))
-    total = F.sum("requests").over(Window.partitionBy())
-    return counts.select("status", "detail", "requests", (F.col("requests") / total).alias("share"))
+    counts = materialize(counts)
+    total = counts.agg(F.sum("requests")).first()[0]
+    return counts.select("status", "detail", "requests", (F.col("requests") / F.lit(total)).alias("share"))
 
 
 def _request_values(df: DataFrame, time_col: Column) -> DataFrame:
@@ -119,6 +121,36 @@ def feature_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A week is reported when a feature's unseen share or its distance from training passes these.
+MAX_UNSEEN_SHARE = 0.0025
+MAX_DISTANCE = 0.05
+
+
+def drift_alerts(
+    spark: SparkSession, data_dir: str, max_unseen_share: float = MAX_UNSEEN_SHARE, max_distance: float = MAX_DISTANCE
+) -> DataFrame:
+    """Weeks and features in which requests drift from the training data.
+
+    ``distance`` is half the sum of all differences between a value's share in
+    training and in the week's requests.  Only the values a week holds are
+    compared; the training share of all others is what these leave of 1.
+    """
+    model = model_for_requests(spark, data_dir)
+    trained = model.likelihoods.groupBy("feature", "value").agg(F.sum("n").alias("_n"))
+    rows = model.priors.agg(F.sum("n")).first()[0]
+    shares = trained.select(F.regexp_replace("feature", "_", "-").alias("feature"), "value", (F.col("_n") / rows).alias("_trained"))
+    values = _request_values(distinct_requests(_requests(spark, data_dir)), utc_week(F.col("received_at")))
+    counts = materialize(values.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("period", "feature").agg(F.sum("n").alias("requests"))
+    compared = counts.join(shares, ["feature", "value"], "left").join(totals, ["period", "feature"])
+    known = F.coalesce("_trained", F.lit(0.0))
+    out = compared.groupBy(F.col("period").alias("week"), "feature", "requests").agg(
+        (F.coalesce(F.sum(F.when(F.col("_trained").isNull(), F.col("n"))), F.lit(0)) / F.col("requests")).alias("unseen_share"),
+        ((F.sum(F.abs(F.col("n") / F.col("requests") - known)) + 1 - F.sum(known)) / 2).alias("distance"),
+    )
+    return out.where((F.col("unseen_share") > max_unseen_share) | (F.col("distance") > max_distance))
+
+
 def latest_verdicts(feedback: DataFrame) -> DataFrame:
     """Per request, the verdict with the latest verified_at (ties: larger feedback_id),
     among feedback rows with a non-null verdict."""

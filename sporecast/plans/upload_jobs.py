@@ -7,18 +7,14 @@ records, report per file what happened, and infer column types from text.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporecast.functions.columns import UPLOAD_NULL_TOKENS, NULL_TOKENS
+from sporecast.functions.columns import UPLOAD_NULL_TOKENS, NULL_TOKENS, whole_number
 from sporecast.plans.specimens import LABEL, TRAITS, read_table
 from sporecast.session import materialize, new_job_dir
 from sporecast.sources import uploads
 
-log = logging.getLogger(__name__)
-
 # Columns of an uploaded specimen record, as named after reading ("-" becomes "_").
 RECORD_COLUMNS = ("specimen_id", LABEL, *TRAITS, "cap_diameter", "spot_count", "notes")
 
@@ -48,13 +44,13 @@ def _text_records(parsed: DataFrame) -> DataFrame:
 
 
 def _read_delimited(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
+    """Text records of the files of one format; unreadable files are listed with their reason in a table beside them."""
     files = _files(spark, data_dir)
-    parsed = uploads.parse_uploads(
-        files.where(uploads.file_format(F.col("path")) == fmt), "file_id", "path", "encoding", "content"
+    parsed = materialize(
+        uploads.parse_uploads(files.where(uploads.file_format(F.col("path")) == fmt), "file_id", "path", "encoding", "content")
     )
-    unreadable = parsed.where(F.col("status") == "unreadable").select("key", "reason")
-    for r in unreadable.collect():
-        log.warning("rejected upload %s: %s", r["key"], r["reason"])
+    unreadable = parsed.where(F.col("status") == "unreadable").select(F.col("key").alias("file_id"), "reason")
+    unreadable.write.parquet(f"{new_job_dir(spark, f'{fmt}_uploads')}/quarantine")
     return _text_records(parsed)
 
 
@@ -73,78 +69,87 @@ def _null_tokens(c: Column, tokens=UPLOAD_NULL_TOKENS) -> Column:
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
-    """Records typed as specimen rows, with ``_reject`` naming why a record is refused."""
-    recs = parsed.where(F.col("record_no").isNotNull())
+    """Records typed as specimen rows, with ``_reject`` naming why a record is refused.
+
+    Each file's marker row stays, without a ``record_no``; its ``_reject`` says why the whole file is refused.
+    """
     ok_shape = uploads.well_formed(F.col("header"), F.col("cells"))
     m = F.when(ok_shape, uploads.cell_map(F.col("header"), F.col("cells")))
     cell = {c: _null_tokens(F.try_element_at(m, F.lit(c))) for c in RECORD_COLUMNS}
     spec = cell["specimen_id"]
     spec_id = F.when(spec.rlike(_INTEGER), spec.try_cast("bigint"))
     reject = (
-        F.when(~ok_shape, F.lit("wrong field count"))
+        F.when(F.col("record_no").isNull(), F.when(F.col("status") != "loaded", F.coalesce("reason", "status")))
+        .when(~ok_shape, F.lit("wrong field count"))
         .when(spec_id.isNull(), F.lit("specimen_id is not an integer"))
     )
-    return recs.select(
+    return parsed.select(
         F.col("key").alias("file_id"),
         "record_no",
         spec_id.alias("specimen_id"),
         *[cell[c].alias(c) for c in (LABEL, *TRAITS)],
         F.when(cell["cap_diameter"].rlike(_DECIMAL), cell["cap_diameter"].try_cast("double")).alias("cap_diameter"),
-        F.regexp_replace(cell["spot_count"], ",", "").try_cast("bigint").alias("spot_count"),
+        whole_number(F.regexp_replace(cell["spot_count"], ",", "")).alias("spot_count"),
         cell["notes"].alias("notes"),
         reject.alias("_reject"),
         F.col("cells").alias("_cells"),
+        F.col("status").alias("_status"),
+    )
+
+
+def accepted(typed: DataFrame) -> DataFrame:
+    """The specimen records among :func:`typed_records`."""
+    return typed.where(F.col("record_no").isNotNull() & F.col("_reject").isNull()).drop("_reject", "_cells", "_status")
+
+
+def refused(typed: DataFrame) -> DataFrame:
+    """The refused records, and refused files without a ``record_no``, each with its reason."""
+    return typed.where(F.col("_reject").isNotNull()).select(
+        "file_id", "record_no", F.col("_reject").alias("reason"), F.col("_cells").alias("cells")
     )
 
 
+def screened_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All uploads parsed once: the accepted records, and the refused records and files."""
+    files = _files(spark, data_dir)
+    typed = materialize(typed_records(uploads.parse_uploads(files, "file_id", "path", "encoding", "content")))
+    fmt = uploads.file_format(F.col("path"))
+    skipped = files.where(fmt.isin("empty_path", "unsupported_suffix")).select("file_id", fmt.alias("reason"))
+    return accepted(typed), refused(typed).unionByName(skipped, allowMissingColumns=True)
+
+
 def load_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed specimen records from every readable upload.
 
-    Malformed records are quarantined (file, record number, reason, raw
-    cells) and the loaded records written as a table; empty paths and
-    unsupported suffixes are logged with their reason.
+    The loaded records are written as a table.  Malformed records (file,
+    record number, reason, raw cells) and files that cannot be read (without a
+    record number) go to a quarantine table beside it.
     """
-    files = _files(spark, data_dir)
-    for r in files.select("file_id", uploads.file_format(F.col("path")).alias("fmt")).where(
-        F.col("fmt").isin("empty_path", "unsupported_suffix")
-    ).collect():
-        log.warning("skipped upload %s: %s", r["file_id"], r["fmt"])
-    # Parse once; the loaded records and the quarantine are both cut from this stage.
-    typed = materialize(typed_records(uploads.parse_uploads(files, "file_id", "path", "encoding", "content")))
+    records, rejects = screened_files(spark, data_dir)
     out_dir = output_dir or new_job_dir(spark, "uploaded_specimens")
-    typed.where(F.col("_reject").isNotNull()).select(
-        "file_id", "record_no", F.col("_reject").alias("reason"), F.col("_cells").alias("cells")
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    typed.where(F.col("_reject").isNull()).drop("_reject", "_cells").write.mode("overwrite").parquet(f"{out_dir}/records")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
     return spark.read.parquet(f"{out_dir}/records")
 
 
 def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: suffix, status and the accepted and rejected record counts."""
     files = _files(spark, data_dir)
-    parsed = uploads.parse_uploads(files, "file_id", "path", "encoding", "content")
-    typed = typed_records(parsed)
-    counts = typed.groupBy(F.col("file_id").alias("key")).agg(
-        F.count_if(F.col("_reject").isNull()).alias("records_loaded"),
-        F.count_if(F.col("_reject").isNotNull()).alias("records_rejected"),
+    typed = typed_records(uploads.parse_uploads(files, "file_id", "path", "encoding", "content"))
+    record = F.col("record_no").isNotNull()
+    outcomes = typed.groupBy("file_id").agg(
+        F.max(F.when(~record, F.col("_status"))).alias("_parsed"),
+        F.count_if(record & F.col("_reject").isNull()).alias("_loaded"),
+        F.count_if(record & F.col("_reject").isNotNull()).alias("_rejected"),
     )
-    markers = parsed.where(F.col("record_no").isNull()).select("key", F.col("status").alias("_parse_status"))
     fmt = uploads.file_format(F.col("path"))
-    base = files.select(F.col("file_id"), uploads.suffix(F.col("path")).alias("suffix"), fmt.alias("_fmt"))
-    joined = base.join(markers, base.file_id == markers.key, "left").drop("key")
-    joined = joined.join(counts, joined.file_id == counts.key, "left").drop("key")
-    status = (
-        F.when(F.col("_fmt").isin("empty_path", "unsupported_suffix"), F.col("_fmt"))
-        .when(F.col("_parse_status") == "loaded", F.lit("loaded"))
-        .otherwise(F.col("_parse_status"))
-    )
-    loaded = F.col("_parse_status") == "loaded"
-    return joined.select(
+    listed = files.select("file_id", uploads.suffix(F.col("path")).alias("suffix"), fmt.alias("_format"))
+    return listed.join(outcomes, "file_id", "left").select(
         "file_id",
         "suffix",
-        status.alias("status"),
-        F.when(loaded, F.coalesce("records_loaded", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("records_loaded"),
-        F.when(loaded, F.coalesce("records_rejected", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("records_rejected"),
+        F.coalesce("_parsed", "_format").alias("status"),
+        F.coalesce("_loaded", F.lit(0)).alias("records_loaded"),
+        F.coalesce("_rejected", F.lit(0)).alias("records_rejected"),
     )
 
 

@@ -21,7 +21,7 @@ from sporecast.plans.model_jobs import model_for_requests
 from sporecast.plans.request_jobs import EXPECTED_KEYS, KEY_NAMES
 from sporecast.plans.specimens import FEATURES, ID, LABEL, VERSION
 from sporecast.session import new_job_dir
-from sporecast.streaming.tables import VersionedTable, read_stream, run_available_now
+from sporecast.streaming.tables import RangedTable, VersionedTable, read_stream, run_available_now
 
 # How far behind the newest event a late delivery may still arrive.
 REQUEST_LATENESS = "1 day"
@@ -184,11 +184,12 @@ def upsert_specimens_stream_job(spark: SparkSession, specimens_path: str, target
     """Merge each batch of deliveries into the current-specimens table by specimen_id.
 
     A delivery replaces the stored row only when its ingested_at is greater,
-    so re-deliveries and late older versions change nothing.
+    so re-deliveries and late older versions change nothing.  Only the id
+    ranges of the batch's specimens are rewritten.
     """
     stream = read_stream(spark, specimens_path)
-    target = VersionedTable(spark, target_dir)
-    run_available_now(stream.writeStream.foreachBatch(target.merge_batch(_keep_newest)), checkpoint_dir)
+    target = RangedTable(spark, target_dir, ID)
+    run_available_now(stream.writeStream.foreachBatch(lambda batch, i: target.merge(batch, i, _keep_newest)), checkpoint_dir)
 
 
 def upsert_specimens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def upsert_specimens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = new_job_dir(spark, "upsert_specimens_stream")
     path = _table(data_dir, "specimens")
     upsert_specimens_stream_job(spark, path, f"{job}/target", f"{job}/checkpoint")
-    return VersionedTable(spark, f"{job}/target").read(spark.read.parquet(path).schema)
+    return RangedTable(spark, f"{job}/target", ID).read(spark.read.parquet(path).schema)
 
 
 # ------------------------------------------------------- incremental counts

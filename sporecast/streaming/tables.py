@@ -9,6 +9,9 @@ table into its own folder named by the batch id, then records the version
 in an append-only commit log.  Re-running a batch after a failure rewrites
 the same version from the same inputs, so a batch is never applied twice
 and readers only ever see committed versions.
+
+:class:`RangedTable` does the same for large keyed tables: it keeps rows in
+ranges of their key, and a batch rewrites only the ranges it has keys in.
 """
 
 from __future__ import annotations
@@ -113,3 +116,46 @@ class VersionedTable:
             self.commit(batch_id, merge(current, batch))
 
         return apply
+
+
+class RangedTable:
+    """A table with one row per integer ``key``, stored in ranges of ``width`` keys.
+
+    Which folder holds which range is itself a :class:`VersionedTable`, so a
+    batch appears as a whole or not at all, and repeating it gives the same.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int = 1_000_000):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.width = width
+        self.ranges = VersionedTable(spark, f"{self.path}/ranges")
+
+    def folders(self, before: int = 2**62) -> dict[int, str]:
+        """The folder of every stored range, as of the last batch before ``before``."""
+        version = self.ranges.version_before(before)
+        return {r["range"]: r["folder"] for r in self.spark.read.parquet(version).collect()} if version else {}
+
+    def read(self, schema) -> DataFrame:
+        """All rows of the last committed batch."""
+        folders = sorted(self.folders().values())
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame, batch_id: int, pick: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replaces each range that ``batch`` has keys in by ``pick(its rows, the batch)``.
+
+        ``batch`` is read twice, so it should be stored or cheap to read.
+        """
+        number = F.floor(F.col(self.key) / self.width)
+        touched = [r[0] for r in batch.select(number).distinct().collect()]
+        if not touched:
+            return
+        stored = self.folders(batch_id)
+        old = [stored[r] for r in touched if r in stored]
+        rows = pick(self.spark.read.schema(batch.schema).parquet(*old) if old else None, batch)
+        folder = f"{self.path}/rows/b{batch_id:09d}"
+        ranged = rows.withColumn("_range", number).repartitionByRange(self.key)
+        ranged.write.mode("overwrite").partitionBy("_range").parquet(folder)
+        stored |= {r: f"{folder}/_range={r}" for r in touched}
+        self.ranges.commit(batch_id, self.spark.createDataFrame(sorted(stored.items()), "range long, folder string").coalesce(1))

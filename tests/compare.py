@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("specimens", "predict_requests", "request_feedback", "specimen_files", "field_pages", "sites")
+TABLES = ("specimens", "predict_requests", "request_feedback", "specimen_files", "field_pages", "sites", "model_releases", "request_routing")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -95,9 +95,9 @@ def test_upsert_stream_over_two_deliveries_equals_current(spark, sf001, tmp_path
     full.where(F.col("ingested_at") >= cut).write.parquet(str(source / "part2"))
     jobs.upsert_specimens_stream_job(spark, str(source / "part*"), target, ckpt)
     jobs.upsert_specimens_stream_job(spark, str(source / "part*"), target, ckpt)
-    from sporecast.streaming.tables import VersionedTable
+    from sporecast.streaming.tables import RangedTable
 
-    got = VersionedTable(spark, target).read().select("specimen_id", "ingested_at", "poisonous")
+    got = RangedTable(spark, target, "specimen_id").read(full.schema).select("specimen_id", "ingested_at", "poisonous")
     expected = specimen_summaries.current_specimens(spark, sf001, str(tmp_path / "current")).select(
         "specimen_id", "ingested_at", "poisonous"
     )
