@@ -10,12 +10,15 @@ are nothing but links.
 
 from __future__ import annotations
 
+import bisect
 import html
 import os
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +34,16 @@ SITE_WORDS = set(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+LISTS = ("ul", "ol", "menu")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _PIECES = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    rf"|<({UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
+CELLS_TOGETHER = 40_000_000
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -49,6 +55,21 @@ class Line(NamedTuple):
     only_links: bool
 
 
+class Page(NamedTuple):
+    """A page in the order of addresses; ``own`` is false where it only serves its neighbour."""
+
+    page_id: int | None
+    url: str | None
+    address: str
+    host: str
+    part: int
+    own: bool
+    lines: list[Line]
+
+
+PAGE_COLUMNS = ("page_id", "url", "html", "address", "part", "own")
+
+
 class Part(NamedTuple):
     """An open element: its name, and whether it lies in a part of the site or in an article."""
 
@@ -88,13 +109,17 @@ def page_lines(page: str) -> list[Line]:
             continue
         end_block()
         links = 0
-        if name in VOID or name in ("p", "li", "html", "body"):
+        if name in VOID or name in ("html", "body"):
             continue
-        if closing:
-            opened = next((i for i in range(len(open_parts) - 1, 0, -1) if open_parts[i].name == name), None)
-            if opened:
+        # A paragraph ends where the next block begins, a list item where the next one of its list does.
+        if open_parts[-1].name == "p":
+            del open_parts[-1]
+        if closing or name == "li":
+            upwards = range(len(open_parts) - 1, 0, -1)
+            opened = next((i for i in upwards if open_parts[i].name == name or not closing and open_parts[i].name in LISTS), 0)
+            if opened and open_parts[opened].name == name:
                 del open_parts[opened:]
-        elif not rest.endswith("/"):
+        if not closing and not rest.endswith("/"):
             around = open_parts[-1]
             words = {w for m in _MARKS.findall(rest) for w in re.split(r"[\s_-]+", "".join(m).lower())}
             article = around.article or name in ("article", "main")
@@ -107,25 +132,56 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
-def shared_lines(ones: list[str], others: list[str]) -> set[int]:
-    """The places in ``ones`` of a longest common subsequence with ``others``, a row of bits at a time."""
+def _rows(ones: list[str], others: list[str]) -> Iterator[int]:
+    """For each beginning of ``ones``, bits that are 0 where a longer beginning of ``others`` shares one line more with it."""
     places: dict[str, int] = {}
     for i, line in enumerate(others):
         places[line] = places.get(line, 0) | 1 << i
-    full = (1 << len(others)) - 1
-    rows, row = [], full
+    row = full = (1 << len(others)) - 1
     for line in ones:
         matching = row & places.get(line, 0)
         row = (row + matching | row - matching) & full
-        rows.append(row)
-    shared, i, j = set(), len(ones), len(others)
+        yield row
+
+
+def _shared_counts(ones: list[str], others: list[str]) -> np.ndarray:
+    """How many lines ``ones`` shares in order with each beginning of ``others``."""
+    row = (1 << len(others)) - 1
+    for row in _rows(ones, others):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(others) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(1 - bits[: len(others)].astype(np.int64))])
+
+
+def shared_lines(ones: list[str], others: list[str]) -> set[int]:
+    """The places in ``ones`` of a longest common subsequence with ``others``.
+
+    Long pages are halved where their halves share most, so memory grows with
+    the number of lines and not with its square.
+    """
+    most, head = min(len(ones), len(others)), 0
+    while head < most and ones[head] == others[head]:
+        head += 1
+    tail = 0
+    while tail < most - head and ones[-1 - tail] == others[-1 - tail]:
+        tail += 1
+    shared = {*range(head), *range(len(ones) - tail, len(ones))}
+    ones, others = ones[head : len(ones) - tail], others[head : len(others) - tail]
+    if len(ones) > 1 and len(ones) * len(others) > CELLS_TOGETHER:
+        half = len(ones) // 2
+        counts = _shared_counts(ones[:half], others) + _shared_counts(ones[:half - 1 : -1], others[::-1])[::-1]
+        cut = int(counts.argmax())
+        later = shared_lines(ones[half:], others[cut:])
+        return shared | {head + i for i in shared_lines(ones[:half], others[:cut])} | {head + half + i for i in later}
+    rows = list(_rows(ones, others))
+    i, j = len(ones), len(others)
     while i and j:
         if rows[i - 1] >> j - 1 & 1:
             j -= 1
         else:
             i -= 1
             if not i or rows[i - 1] >> j - 1 & 1:
-                shared.add(i)
+                shared.add(head + i)
                 j -= 1
     return shared
 
@@ -140,50 +196,82 @@ def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     return "\n".join(x.text for i, x in enumerate(lines) if i not in shared or (x.in_article and not x.only_links))
 
 
+def _dealt(pages: DataFrame) -> DataFrame:
+    """``pages`` sorted by ``address, key`` into parts, each with the pages just before and after it.
+
+    ``part`` says where a row lies, and ``own`` is false for those two.  So
+    every page meets its neighbours, wherever the table is cut.
+    """
+    ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct("address", "key")
+    cuts = (
+        pages.select("address", "key")
+        .repartitionByRange(ranges, "address", "key")
+        .groupBy(F.spark_partition_id().alias("part"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .collect()
+    )
+    firsts, lasts = sorted(tuple(r["first"]) for r in cuts), sorted(tuple(r["last"]) for r in cuts)
+
+    @F.pandas_udf("array<int>")
+    def parts(address: pd.Series, key: pd.Series) -> pd.Series:
+        out = []
+        for page in zip(address, key):
+            part = bisect.bisect_right(firsts, page) - 1
+            out.append([part] + [part - 1] * (part > 0 and page == firsts[part]) + [part + 1] * (part + 1 < len(firsts) and page == lasts[part]))
+        return pd.Series(out)
+
+    spread = pages.select("*", F.posexplode(parts("address", "key")).alias("copy", "part")).withColumn("own", F.col("copy") == 0)
+    return spread.drop("copy").repartition("part").sortWithinPartitions("part", "address", "key")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row.
 
     Null and empty pages have an empty text.  Pages with a null URL stand
-    together as one host.  A page that is the first or last of its host, or
-    of a task's range, is compared with the neighbour it has; one without any
-    keeps its marked article, or else all lines outside marked parts.  Repeated
-    rows stay.
+    together as one host.  A page is compared with the one before or after it
+    in the order of addresses, whichever is more alike, if it is of the same
+    host and has other lines.  One without such a neighbour keeps its marked
+    article, or else all lines outside marked parts.  Repeated rows stay.
     """
+    address = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
     columns = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"),
+        address.alias("address"),
+        F.coalesce(F.col("page_id").cast("long"), F.lit(-1)).alias("key"),
     )
-    address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
-    ordered = columns.withColumn("address", address).repartitionByRange("address", "page_id")
 
-    def alike(one: str, other: str) -> int:
-        """Characters that two addresses share from the start; -1 for different hosts."""
-        return len(os.path.commonprefix([one, other])) if one.split("/", 1)[0] == other.split("/", 1)[0] else -1
+    def alike(one: Page, other: Page | None) -> int:
+        """Characters that two addresses share from the start; -1 for pages that say nothing about each other."""
+        if not other or one.part != other.part or one.host != other.host or one.lines == other.lines:
+            return -1
+        return len(os.path.commonprefix([one.address, other.address]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: tuple = ("", [])
-        waiting: tuple | None = None
+        before: Page | None = None
+        page: Page | None = None
 
-        def done(after: tuple) -> tuple:
-            page_id, url, address, lines = waiting
-            near, far = alike(address, before[0]) if before[1] else -1, alike(address, after[0])
-            neighbour = before[1] if near >= far and near >= 0 else after[1] if far >= 0 else []
-            return page_id, url, main_text(lines, neighbour)
+        def done(after: Page | None) -> list[tuple]:
+            if not page or not page.own:
+                return []
+            near, far = alike(page, before), alike(page, after)
+            neighbour = before if near >= far else after
+            return [(page.page_id, page.url, main_text(page.lines, neighbour.lines if max(near, far) >= 0 else []))]
 
         for batch in batches:
             out = []
-            for page_id, url, page, address in zip(*(batch[c] for c in ("page_id", "url", "html", "address")), strict=True):
-                lines, address = page_lines(page.as_py() or ""), address.as_py()
-                if waiting:
-                    out.append(done((address, lines)))
-                    before = waiting[2:]
-                waiting = (page_id.as_py(), url.as_py(), address, lines)
+            for page_id, url, text, address, part, own in zip(*(batch[c] for c in PAGE_COLUMNS), strict=True):
+                address = address.as_py()
+                lines = page_lines(text.as_py() or "")
+                after = Page(page_id.as_py(), url.as_py(), address, address.split("/", 1)[0], part.as_py(), own.as_py(), lines)
+                out += done(after)
+                before, page = page, after
             yield _table(out)
-        if waiting:
-            yield _table([done(("", []))])
+        yield _table(done(None))
 
-    texts = ordered.sortWithinPartitions("address", "page_id").mapInArrow(extract, "page_id long, url string, text string")
+    texts = _dealt(columns).mapInArrow(extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

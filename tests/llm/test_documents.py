@@ -264,3 +264,40 @@ def test_empty_tables(spark, documents):
         toxicity.score_toxicity(none, lexicon),
     ):
         assert result.count() == 0
+
+
+def test_main_text_reads_the_marks_of_every_block():
+    page = (
+        "<div><p class='advertisement'>Buy<p>Kept<ul><li class=comment>Nice<p>Very nice<ul><li>deep</ul><li>Item</ul>"
+        "<svg width=1/><p>After <svg><text>no</text></svg>the drawing<math/></p><p id='ad'>Ad<div>Block</div></div>"
+    )
+    assert [x.text for x in main_text.page_lines(page)] == ["Kept", "Item", "After the drawing", "Block"]
+
+
+def test_main_text_is_the_same_however_the_table_is_cut(spark):
+    page = "<div><p>Site {0}</div><div><p>Shared</p><p>Own text {1}</p></div>"
+    rows = [(i, f"http://h{i % 3}.example/{i // 3:03}", page.format(i % 3, i)) for i in range(90)]
+    rows += [(200, "http://copies.example/a", page.format("c", "c")), (201, "http://copies.example/b", page.format("c", "c")), rows[4], (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found, parts = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (1, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(sorted(map(str, main_text.extract_main_text(pages.repartition(n)).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    texts = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert all(texts[i] == f"Own text {i}" for i in range(90) if i != 4)
+    assert texts[200] == texts[201] == "Site c\nShared\nOwn text c"
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_long_pages_are_aligned_in_halves(monkeypatch):
+    rng = random.Random(6)
+    pairs = [[rng.choices("abcdef", k=rng.randint(0, 60)) for _ in range(2)] for _ in range(100)]
+    whole = [len(main_text.shared_lines(*p)) for p in pairs]
+    monkeypatch.setattr(main_text, "CELLS_TOGETHER", 5)
+    for (a, b), n in zip(pairs, whole):
+        shared = main_text.shared_lines(a, b)
+        assert len(shared) == n and is_subsequence([a[i] for i in sorted(shared)], b)
