@@ -6,10 +6,10 @@ beginning share its states.  Each shard of texts grows its automaton word by
 word from its sorted phrases, and hands it on in ranges of two-word prefixes.
 All automata of a range are then united and their weights summed up.
 
-A frequent phrase has only frequent pairs of neighbouring words.  A first pass
-therefore counts pairs alone, and the second follows texts only along pairs
-that may be frequent.  A bit set of fixed size tells them; where it errs,
-more is counted, never less.
+A frequent phrase has only frequent pairs of neighbouring words.  So the hashes
+of all pairs are counted first, and the automata follow texts only along pairs
+that may be frequent.  A bit set of fixed size tells them; where it errs, more
+is counted, never less.
 """
 
 from __future__ import annotations
@@ -23,18 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sporecast.llm.arrays import binaries
 from sporecast.llm.tokens import text_slices
 from sporecast.session import materialize
 
 LONGEST = 5
 LEAST = 100
 BEST = 2000
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
 RANGE_BYTES = 2_000_000
 PAIR_BITS = 26
 NO_LANG = "und"
 SHARDS = "lang string, range long, words array<string>, sizes array<long>, parents binary, labels binary, weights binary"
-COUNTS = "lang string, phrase string, size int, n long, pair long"
+COUNTS = "lang string, phrase string, size int, n long"
 
 # Lower-cases A-Z, and turns all marks that end a piece of text into full stops, which no word holds.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -53,41 +54,72 @@ def merged(levels: list[Level], labels: int) -> list[Level]:
     return out
 
 
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> np.uint64(32)
+def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, each one's hash and whether it is a word and no break;
+    the texts as numbers of words, where two words follow each other, and the hashes of these pairs."""
+    plain = "\n".join(texts.to_pylist()).encode().translate(_PLAIN).replace(b".", b" . ")
+    coded = pc.ascii_split_whitespace(pa.array([plain], pa.large_binary()).cast(pa.large_string())).flatten().dictionary_encode()
+    words, word = coded.dictionary, coded.indices.to_numpy()
+    spoken = ~pc.is_in(words, pa.array([".", ""], words.type)).to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    at = np.flatnonzero(spoken[word[:-1]] & spoken[word[1:]])
+    pairs = hashes[word[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[word[at + 1]]
+    pairs = (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return words, hashes, spoken, word, at, pairs ^ pairs >> np.uint64(32)
 
 
 def _pair_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    """The bit of each pair, from the lower half of its hash."""
+    return ((hashes & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - PAIR_BITS)).astype(np.int64)
 
 
-def shard_automaton(texts: pa.Array, ranges: int, longest: int, likely: np.ndarray | None) -> tuple[pa.Array, list[Level]]:
-    """The words of ``texts``, and the automaton of all phrases of up to ``longest`` words.
+def _count_pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """How often each pair occurs in a shard: the range from the upper half of the hash, and the lower half."""
+    for batch in batches:
+        for _, texts in text_slices(batch["text"], SHARD_BYTES):
+            pairs = _read(texts.fill_null(""))[-1]
+            ranged = (pairs >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF)
+            keys, times = np.unique(ranged, return_counts=True)
+            parts, starts = np.unique(keys >> np.uint64(32), return_index=True)
+            columns = [binaries(x.astype("<u4"), starts) for x in (keys, times)]
+            yield pa.record_batch([pa.array(parts.astype(np.int64)), *columns], ["range", "keys", "times"])
+
+
+def _frequent_pairs(rows: pa.Table, least: int) -> pa.Table:
+    """The bits of one range's pairs that occur at least ``least`` times."""
+    keys, times = (np.concatenate([np.frombuffer(x, "<u4") for x in rows[c].to_pylist()]) for c in ("keys", "times"))
+    keys, pair = np.unique(keys, return_inverse=True)
+    often = keys[np.bincount(pair, times, len(keys)) >= least]
+    return pa.table({"pair": np.unique(_pair_bits(often.astype(np.uint64)))})
+
+
+def likely_pairs(texts: DataFrame, ranges: int, least: int) -> np.ndarray:
+    """A bit set with the bits of all pairs of words that occur at least ``least`` times in ``texts``."""
+    shards = texts.select("text").mapInArrow(lambda b: _count_pairs(b, ranges), "range long, keys binary, times binary")
+    pairs = shards.groupBy("range").applyInArrow(lambda rows: _frequent_pairs(rows, least), "pair long")
+    bits = pairs.groupBy(F.expr(f"pair div {1 << 15}").alias("at")).agg(F.bitmap_construct_agg(F.col("pair") % (1 << 15)).alias("bits"))
+    likely = np.zeros(1 << PAIR_BITS - 3, dtype=np.uint8)
+    for r in bits.collect():
+        likely[r["at"] << 12 : r["at"] + 1 << 12] = np.frombuffer(r["bits"], np.uint8)
+    return likely
+
+
+def shard_automaton(texts: pa.Array, ranges: int, longest: int, likely: np.ndarray) -> tuple[pa.Array, list[Level]]:
+    """The words of ``texts``, and the automaton of all phrases of up to ``longest`` words along likely pairs.
 
     Its first level has the ranges; below it, single words lie in the range of
     their own hash and longer phrases in that of their first two words.
     """
-    plain = "\n".join(texts.to_pylist()).encode().translate(_PLAIN).replace(b".", b" . ")
-    coded = pc.ascii_split_whitespace(pa.array([plain], pa.large_binary()).cast(pa.large_string())).flatten().dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    words = coded.dictionary.take(pa.array(order))
+    words, hashes, spoken, word, at, pairs = _read(texts)
+    order = pc.sort_indices(words).to_numpy()
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
-    word = rank[coded.indices.to_numpy()]
-    spoken = ~pc.is_in(words, pa.array([".", ""], words.type)).to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-
+    words, hashes, spoken, word = words.take(pa.array(order)), hashes[order], spoken[order], rank[word]
+    bits = _pair_bits(pairs)
+    kept = likely[bits >> 3] >> (bits & 7) & 1 == 1
+    at, pairs = at[kept], pairs[kept]
     follows = np.zeros(len(word), dtype=bool)  # whether a phrase may go on to the next word
-    follows[:-1] = spoken[word[:-1]] & spoken[word[1:]]
-    at = np.flatnonzero(follows)
-    pairs = _pair_hashes(hashes[word[at]], hashes[word[at + 1]])
-    if likely is not None:
-        bits = _pair_bits(pairs)
-        kept = likely[bits >> 3] >> (bits & 7) & 1 == 1
-        follows[at[~kept]] = False
-        at, pairs = at[kept], pairs[kept]
+    follows[at] = True
     single = np.flatnonzero(spoken)
     times = np.bincount(word, minlength=len(words))[single]
     count = np.uint64(ranges)
@@ -105,7 +137,7 @@ def shard_automaton(texts: pa.Array, ranges: int, longest: int, likely: np.ndarr
     return words, merged(levels, max(len(words), ranges))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], ranges: int, longest: int, likely: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], ranges: int, longest: int, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in SHARDS.split(", ")]
     for batch in batches:
         for lang in pc.unique(batch["lang"]).to_pylist():
@@ -150,7 +182,7 @@ def _united(rows: pa.Table, least: int) -> pa.Table:
         ))
     levels = merged(levels, len(words))
     lang, out = rows["lang"][0].as_py(), []
-    out.append((lang, None, 0, int(levels[0][2].sum()), None))
+    out.append((lang, None, 0, int(levels[0][2].sum())))
     phrases = words[levels[0][1]]
     for depth, (parent, label, weight) in enumerate(levels):
         often = np.flatnonzero(weight >= least)
@@ -158,20 +190,11 @@ def _united(rows: pa.Table, least: int) -> pa.Table:
             longer = np.empty(len(weight), dtype=object)
             longer[often] = [f"{a} {b}" for a, b in zip(phrases[parent[often]], words[label[often]])]
             phrases = longer
-        bits = [None] * len(often)
-        if depth == 1:
-            ends_of = (words[levels[0][1][parent[often]]], words[label[often]])
-            bits = _pair_bits(_pair_hashes(*(pd.util.hash_array(w, categorize=False) for w in ends_of))).tolist()
-        out.extend(zip([lang] * len(often), phrases[often].tolist(), [depth + 1] * len(often), weight[often].tolist(), bits))
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64()), ("pair", pa.int64())])
+        out.extend(zip([lang] * len(often), phrases[often].tolist(), [depth + 1] * len(often), weight[often].tolist()))
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
 
-def _counted(docs: DataFrame, ranges: int, longest: int, least: int, likely: np.ndarray | None) -> DataFrame:
-    shards = docs.mapInArrow(lambda batches: _shards(batches, ranges, longest, likely), SHARDS)
-    return materialize(shards.groupBy("lang", "range").applyInArrow(lambda rows: _united(rows, least), COUNTS))
-
-
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``lang, phrase, size, n``: phrases of up to ``longest`` words that occur at least ``least`` times in a language.
 
@@ -182,13 +205,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
-    pairs = _counted(texts, ranges, 2, least, None).where("pair IS NOT NULL")
-    word = F.expr(f"pair div {1 << 15}")
-    bits = pairs.groupBy(word.alias("at")).agg(F.bitmap_construct_agg(F.col("pair") % (1 << 15)).alias("bits"))
-    likely = np.zeros(1 << PAIR_BITS - 3, dtype=np.uint8)
-    for r in bits.collect():
-        likely[r["at"] << 12 : r["at"] + 1 << 12] = np.frombuffer(r["bits"], np.uint8)
-    return _counted(texts, ranges, longest, least, likely).drop("pair")
+    likely = likely_pairs(texts, ranges, least)
+    shards = texts.mapInArrow(lambda batches: _shards(batches, ranges, longest, likely), SHARDS)
+    return materialize(shards.groupBy("lang", "range").applyInArrow(lambda rows: _united(rows, least), COUNTS))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int = BEST) -> DataFrame:

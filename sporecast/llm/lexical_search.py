@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sporecast.llm.arrays import binaries
 from sporecast.llm.tokens import text_slices
 from sporecast.session import materialize
 
@@ -53,14 +54,6 @@ def block_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, term[named], text[named]
 
 
-def _binaries(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """``values`` as one binary per start, each up to the next start."""
-    ends = np.append(starts, len(values)) * values.itemsize
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]
-    ).cast(pa.binary())
-
-
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in INDEX.split(", ")]
     block = TaskContext.get().partitionId() << 32
@@ -77,7 +70,7 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names,
             )
             none = pa.nulls(len(rows), pa.int64())
-            postings = [_binaries(x.astype("<i4"), starts) for x in (cells % size, times)]
+            postings = [binaries(x.astype("<i4"), starts) for x in (cells % size, times)]
             yield pa.record_batch(
                 [pa.array([block] * len(rows), pa.int64()), pa.array(["terms"] * len(rows), pa.string()), words.take(pa.array(rows)).cast(pa.string()), *postings, none, none],
                 names,

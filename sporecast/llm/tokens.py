@@ -3,7 +3,7 @@
 The usual tokenizer drops white space and never joins characters across it, so
 a text's ids are the ids of its space-separated words in order.  Words repeat
 far more often than texts, so each batch looks up its distinct words once, and
-each worker keeps the ids of the words it has met, up to a fixed size.
+each worker keeps the ids of the words it has met, up to a fixed number.
 Tokenizers of another kind encode whole texts.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import os
-import sys
 import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 1
-KEPT_BYTES = 64_000_000
+WORDS_KEPT = 1_000_000
+LONGEST_KEPT = 100
 # Says whether a tokenizer drops white space, lower-cases and parts letters from full stops.
 PROBE = "Ab  cD\tef. gh,\nI"
 
@@ -41,61 +41,114 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printed} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordIds(dict):
-    """Maps a word without spaces to its ids, as unsigned 32-bit integers (little-endian on all machines Spark runs on)."""
+class WordIds:
+    """The ids of whole texts, as unsigned 32-bit integers (little-endian on all machines Spark runs on).
 
-    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
-        super().__init__()
+    Words met before are found by a 128-bit hash of their bytes, in arrays of some 40 bytes a word.
+    """
+
+    def __init__(self, path: str, kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.byte_letters = _byte_letters()
-        self.half = kept_bytes // 2
-        self.size = 0
-        self.older: dict[str, bytes] = {}
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kept = kept
+        self.factors = np.random.default_rng(1).integers(0, 1 << 64, (2, LONGEST_KEPT), np.uint64) | np.uint64(1)
+        self.marks = {mark: self.ids(mark) for mark in ".,"}
+        self._forget()
         parts = [self.ids(part) for part in ("ab", "cd", "ef", ".", "gh", ",", "i")]
         self.by_word = self.ids(PROBE) == b"".join(parts)
 
+    def _forget(self) -> None:
+        self.hashes = np.empty(0, np.uint64)  # ascending
+        self.checks = np.empty(0, np.uint64)
+        self.spans = np.empty((0, 2), np.int32)  # where a word's ids begin in ``flat``, and how many they are
+        self.flat = np.empty(0, np.uint32)
+
     def ids(self, text: str) -> bytes:
         """What the tokenizer itself makes of ``text``."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.pop(word, None)
-        if ids is None:
-            if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
-                return self[word[:-1]] + self[word[-1]]
-            if word.isascii() and word.isalpha() and not word.islower():
-                return self[word.lower()]
-            if word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
-                # One piece of letters that normalising leaves alone: the model can take it at once.
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_letters)
-                ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            else:
-                ids = self.ids(word)
-        if len(word) < 100:
-            if self.size > self.half:  # words not met again since the last time are forgotten
-                self.older, self.size = dict(self), 0
-                self.clear()
-            self[word] = ids
-            self.size += sys.getsizeof(word) + sys.getsizeof(ids) + 100
-        return ids
+    def word(self, word: str) -> bytes:
+        """The same for a word without spaces, by a shorter way where there is one."""
+        if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
+            return self.word(word[:-1]) + self.marks[word[-1]]
+        if word.isascii() and word.isalpha():
+            return array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
+        if word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
+            # One piece of letters that normalising leaves alone: the model can take it at once.
+            spelled = word.encode().decode("latin-1").translate(self.byte_letters)
+            return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return self.ids(word)
+
+    def _lowered(self, texts: pa.Array) -> pa.Array:
+        """``texts`` with A-Z in lower case, as the tokenizer reads them, unless they may hold special tokens."""
+        _, bounds, data = texts.buffers()
+        first, last = np.frombuffer(bounds, np.int32)[[texts.offset, texts.offset + len(texts)]].tolist() if len(texts) else (0, 0)
+        lowered = data.slice(first, last - first).to_pybytes().lower() if last > first else b""
+        if any(token in lowered for token in self.special):
+            return texts
+        ends = np.frombuffer(bounds, np.int32)[texts.offset :][: len(texts) + 1] - first if len(texts) else np.zeros(1, np.int32)
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(lowered))
+
+    def _hashed(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two hashes of each word, and whether it is short enough to be kept."""
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+        sizes = np.diff(bounds)
+        place = np.arange(bounds[0], bounds[-1]) - np.repeat(bounds[:-1], sizes)
+        letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].astype(np.uint64) + np.uint64(1)
+        hashes = []
+        for factors in self.factors:
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * factors[np.minimum(place, LONGEST_KEPT - 1)])])
+            hashes.append(sums[bounds[1:] - bounds[0]] - sums[bounds[:-1] - bounds[0]])
+        return *hashes, sizes < LONGEST_KEPT
+
+    def _known(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the kept ones, and whether it really is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        inside = np.minimum(at, max(len(self.hashes) - 1, 0))
+        if not len(self.hashes):
+            return at, np.zeros(len(hashes), dtype=bool)
+        return inside, (self.hashes[inside] == hashes) & (self.checks[inside] == checks)
+
+    def _spans(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each word's ids begin and how many they are."""
+        if not len(words):
+            return self.flat, np.empty((0, 2), np.int64)
+        if len(self.hashes) > self.kept:
+            self._forget()
+        hashes, checks, short = self._hashed(words)
+        at, known = self._known(hashes, checks)
+        known &= short
+        new = np.flatnonzero(~known)
+        found = [self.word(w) for w in words.take(pa.array(new)).to_pylist()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.concatenate([self.flat, np.frombuffer(b"".join(found), np.uint32)])
+        spans = np.empty((len(words), 2), np.int64)
+        spans[known] = self.spans[at[known]]
+        spans[new] = np.stack([len(self.flat) + np.cumsum(sizes) - sizes, sizes], axis=1)
+        kept = new[short[new]]
+        kept = kept[np.argsort(hashes[kept])]
+        places = np.searchsorted(self.hashes, hashes[kept])
+        self.hashes = np.insert(self.hashes, places, hashes[kept])
+        self.checks = np.insert(self.checks, places, checks[kept])
+        self.spans = np.insert(self.spans, places, spans[kept], axis=0)
+        self.flat = flat
+        return flat, spans
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins in it (and the last one ends)."""
         texts = texts.fill_null("")
-        if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
-        else:
-            words = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+        if not self.by_word:
+            found = [self.ids(t) for t in texts.to_pylist()]
+            return np.frombuffer(b"".join(found), np.uint32), np.cumsum([0, *map(len, found)]) // 4
+        words = pc.ascii_split_whitespace(self._lowered(texts))
         coded = words.flatten().dictionary_encode()
-        known = [(self.__getitem__ if self.by_word else self.ids)(w) for w in coded.dictionary.to_pylist()]
-        flat = np.frombuffer(b"".join(known), dtype=np.uint32)
-        lengths = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
-        starts = np.cumsum(lengths) - lengths
-        word = coded.indices.to_numpy()
-        ends = np.cumsum(lengths[word])
-        shift = starts[word] - (ends - lengths[word])
-        ids = flat[np.repeat(shift, lengths[word]) + np.arange(ends[-1] if len(ends) else 0)]
+        flat, spans = self._spans(coded.dictionary)
+        starts, lengths = spans[coded.indices.to_numpy()].T
+        ends = np.cumsum(lengths)
+        shift = np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)
+        ids = flat[shift + np.arange(len(shift), dtype=np.int32)]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
         return ids, bounds
 

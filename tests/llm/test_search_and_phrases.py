@@ -113,7 +113,7 @@ def test_no_texts_have_no_collocations(documents):
 
 
 def test_automaton_shares_the_beginnings_of_phrases():
-    words, levels = shard_automaton(pa.array(["a b c. a b d", "a b"]), 1, 3, None)
+    words, levels = shard_automaton(pa.array(["a b c. a b d", "a b"]), 1, 3, np.full(1 << 23, 255, np.uint8))
     assert words.to_pylist() == [".", "a", "b", "c", "d"]
     assert [len(level[0]) for level in levels] == [1, 4, 3, 2]  # the range; a b c d; ab bc bd; abc abd
     assert levels[1][2].tolist() == [3, 3, 1, 1] and levels[2][2].tolist() == [3, 1, 1]
