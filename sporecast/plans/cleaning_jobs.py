@@ -7,16 +7,13 @@ way a cleaning step sees a freshly landed table.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.functions.columns import col
 from sporecast.operators import cleaning
 from sporecast.plans.specimens import FEATURES, ID, LABEL, TRAITS, read_table
-
-log = logging.getLogger(__name__)
+from sporecast.session import new_job_dir
 
 # Columns the cleaning job removes by name: stalk_root is mostly "?", notes is free text.
 DROPPED_BY_NAME = ("stalk_root", "notes")
@@ -90,10 +87,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_report(_specimens(spark, data_dir))
 
 
-def clean_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_specimens(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Drop stalk_root and notes, then constant columns, then rows with a missing value.
 
-    The dropped columns and the number of dropped rows are logged.
+    What was dropped is written to ``report_dir`` as a table of one row:
+    ``dropped_columns, constant_columns, dropped_rows``.
     """
     result = cleaning.clean(
         _specimens(spark, data_dir),
@@ -101,10 +99,9 @@ def clean_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
         remove_constants=True,
         missing_value_strategy="drop_row",
     )
-    log.info(
-        "clean_specimens: dropped columns %s and constant columns %s; dropped %s rows",
-        result.dropped_columns,
-        result.constant_columns,
-        result.dropped_rows,
+    report = spark.createDataFrame(
+        [(list(result.dropped_columns), list(result.constant_columns), result.dropped_rows)],
+        "dropped_columns array<string>, constant_columns array<string>, dropped_rows bigint",
     )
+    report.coalesce(1).write.mode("overwrite").parquet(report_dir or new_job_dir(spark, "cleaning_report"))
     return result.table

@@ -118,10 +118,10 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(reloaded.likelihoods).select(LABEL, "feature", "value", "n", "smoothed", "log_prob")
 
 
-def publish_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted allowed values per feature, written where request validation reads it."""
+def publish_feature_schema(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Sorted allowed values per feature, written to ``schema_dir``, from which ``validate_requests`` reads them."""
     model, _, _ = trained_model(spark, data_dir)
-    path = new_job_dir(spark, "feature_schema")
+    path = schema_dir or new_job_dir(spark, "feature_schema")
     model.feature_schema().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -30,9 +30,16 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_id"])
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and unknown feature names of every logged request row."""
-    out = req.validate_requests(_requests(spark, data_dir), EXPECTED_KEYS)
+def validate_requests(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Missing and unknown feature names of every logged request row.
+
+    The expected names are those of the feature schema published to
+    ``schema_dir``, or of the standard model features without one.
+    """
+    expected = EXPECTED_KEYS
+    if schema_dir:
+        expected = tuple(request_key(r["feature"]) for r in spark.read.parquet(schema_dir).select("feature").collect())
+    out = req.validate_requests(_requests(spark, data_dir), expected)
     return out.select("request_id", "missing", "unknown")
 
 

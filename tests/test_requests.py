@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sporecast.operators import requests as req
 from sporecast.operators import scoring
 from sporecast.operators.model import fit
+from sporecast.plans import cleaning_jobs, model_jobs, request_jobs
 from sporecast.streaming.tables import VersionedTable
 
 TRAIN = [
@@ -81,3 +82,19 @@ def test_request_values_match_the_trained_type_at_any_model_size(spark):
         scored = scoring.score(table, model, values=values, **sizes).collect()
         found = {r["id"]: (r["prediction"], r["first_unseen"]) for r in scored}
         assert found == {1: ("e", None), 2: ("p", None), 3: (None, "width=wide"), 4: (None, "rings=2.5")}
+
+
+def test_requests_are_checked_against_the_published_schema(spark, sf0001, tmp_path):
+    published = model_jobs.publish_feature_schema(spark, sf0001, str(tmp_path / "schema"))
+    plain = request_jobs.validate_requests(spark, sf0001)
+    assert plain.exceptAll(request_jobs.validate_requests(spark, sf0001, str(tmp_path / "schema"))).isEmpty()
+    published.where("feature <> 'odor'").write.parquet(str(tmp_path / "smaller"))
+    unknown = request_jobs.validate_requests(spark, sf0001, str(tmp_path / "smaller")).where("unknown LIKE '%odor%'")
+    assert unknown.count() > 0
+
+
+def test_cleaning_reports_what_it_dropped(spark, sf0001, tmp_path):
+    kept = cleaning_jobs.clean_specimens(spark, sf0001, str(tmp_path)).count()
+    report = spark.read.parquet(str(tmp_path)).first()
+    assert report.dropped_columns == ["stalk_root", "notes"] and report.constant_columns == ["veil_type"]
+    assert report.dropped_rows + kept == spark.read.parquet(f"{sf0001}/specimens.parquet").count()
