@@ -11,6 +11,7 @@ NaN counts as missing everywhere.  Column names are matched exactly
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sporecast.functions.columns import col, is_missing, nan_to_null
+from sporecast.operators.running import totals_before
 
 __all__ = ["is_missing"]
 
@@ -93,6 +95,15 @@ def _widened(df: DataFrame, name: str, fill) -> tuple[Column, T.DataType]:
     return _value(df, name).cast(target), target
 
 
+def columns_with_gaps(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
+    """The columns that have a missing cell."""
+    columns = list(df.columns if columns is None else columns)
+    if not columns:
+        return []
+    counts = df.agg(*[F.count_if(is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    return [c for c, n in zip(columns, counts, strict=True) if n]
+
+
 def fill_constant(df: DataFrame, value, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill every missing cell of ``columns`` with one constant.
 
@@ -102,8 +113,7 @@ def fill_constant(df: DataFrame, value, columns: Sequence[str] | None = None) ->
     without missing cells keep their type.
     """
     if columns is None:
-        counts = df.agg(*[F.count_if(is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(df.columns)]).first()
-        columns = [c for c, n in zip(df.columns, counts, strict=True) if n]
+        columns = columns_with_gaps(df)
     out = []
     for c in df.columns:
         if c in columns:
@@ -138,11 +148,59 @@ def column_means(df: DataFrame, columns: Sequence[str] | None = None) -> dict[st
     return {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
-def column_medians(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, float | None]:
-    """Exact medians (the mean of the two middle values for an even count)."""
+def _values_at(df: DataFrame, cols: Sequence[str], ranges: Sequence, places: Sequence[int]) -> list[float | None]:
+    """The values at ``places`` (from 0) when the sorted values of all ``cols`` are laid end to end.
+
+    Only the values within a column's range are told apart, those below and
+    above it being counted together; a place among these gives None.
+    """
+    long = df.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(i).alias("i"), (_value(df, c).cast("double") + 0.0).alias("v")) for i, c in enumerate(cols)]
+            )
+        )
+    ).where("v IS NOT NULL")
+    low = F.array(*[F.lit(low) for low, _ in ranges])[F.col("i")]
+    high = F.array(*[F.lit(high) for _, high in ranges])[F.col("i")]
+    side = F.when(F.col("v") < low, -1).when(F.col("v") > high, 1).otherwise(0)
+    at = F.struct("i", side.alias("side"), F.when(side == 0, F.col("v")).alias("v"))
+    counted = totals_before(long.groupBy(at.alias("at")).agg(F.count(F.lit(1)).alias("n")), "at", ["n"])
+    holds = [(F.col("n_before") <= place) & (F.col("n_before") + F.col("n") > place) for place in places]
+    return list(counted.agg(*[F.max(F.when(h, F.col("at.v"))).alias(f"p{j}") for j, h in enumerate(holds)]).first())
+
+
+def column_medians(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10_000) -> dict[str, float | None]:
+    """Exact medians (the mean of the two middle values for an even count).
+
+    A quantile sketch proposes a narrow range around each column's middle, and
+    only the values in it are ranked.  The counts decide: should a middle lie
+    outside its range, all values are ranked.  Columns without values have no median.
+    """
     cols = numeric_columns(df, columns)
-    row = df.agg(*[F.median(_value(df, c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0] if cols else {}
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    medians: dict[str, float | None] = {c: None for c in cols}
+    if not cols:
+        return medians
+    margin = min(0.5, 2 / accuracy)
+    around = F.array(F.lit(0.5 - margin), F.lit(0.5 + margin))
+    numbers = [_value(df, c).cast("double") for c in cols]
+    stats = df.agg(
+        *[F.count(v).alias(f"n{i}") for i, v in enumerate(numbers)],
+        *[F.percentile_approx(v, around, accuracy).alias(f"r{i}") for i, v in enumerate(numbers)],
+    ).first()
+    filled = [i for i in range(len(cols)) if stats[f"n{i}"]]
+    if not filled:
+        return medians
+    places, start = [], 0
+    for i in filled:
+        n = stats[f"n{i}"]
+        places += [start + (n - 1) // 2, start + n // 2]
+        start += n
+    names = [cols[i] for i in filled]
+    found = _values_at(df, names, [stats[f"r{i}"] for i in filled], places)
+    if None in found:
+        found = _values_at(df, names, [(-math.inf, math.inf)] * len(names), places)
+    return medians | {c: (found[2 * j] + found[2 * j + 1]) / 2 for j, c in enumerate(names)}
 
 
 def column_approx_medians(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10_000) -> dict[str, float | None]:
@@ -195,8 +253,11 @@ def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> dict[st
 
 
 def fill_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill each column's missing cells with its mode; types do not change."""
-    modes = {c: m for c, m in column_modes(df, columns).items() if m is not None}
+    """Fill each column's missing cells with its mode; types do not change.
+
+    Only columns with gaps have their values counted.
+    """
+    modes = {c: m for c, m in column_modes(df, columns_with_gaps(df, columns)).items() if m is not None}
     out = []
     for c in df.columns:
         if c in modes:

@@ -141,9 +141,13 @@ def drop_unseen_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (hold-out row, feature) whose value never occurs in training."""
-    train, test = time_split(spark, data_dir)
-    return splitting.unseen_values(test, feature_domain(train, FEATURES), FEATURES, [ID])
+    """One row per (hold-out row, feature) whose value never occurs in training.
+
+    Scoring already tells which rows hold such a value; only those are taken apart.
+    """
+    model, scored = _scored_test(spark, data_dir)
+    domain = model.likelihoods.select("feature", "value").distinct()
+    return splitting.unseen_values(scored.where(~F.col("all_known")), domain, FEATURES, [ID])
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:

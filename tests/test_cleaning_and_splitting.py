@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,35 @@ def test_mean_median_mode(dirty):
     assert mode[3]["qty"] == 1 and mode[2]["price"] == 3.0 and mode[4]["color"] == "blue"
 
 
+@pytest.mark.parametrize("accuracy", [2, 10, 10_000])
+def test_medians_equal_those_of_the_sorted_values(spark, accuracy):
+    rng = random.Random(5)
+    columns = {
+        "spread": [rng.gauss(0, 1e6) for _ in range(3001)],
+        "few": [float(rng.choice([1, 1, 2, 9])) for _ in range(3000)] + [None],
+        "two": [1.0, 4.0] + [None] * 2999,
+        "halves": [0.0] * 1500 + [8.0] * 1500 + [float("nan")],
+        "infinite": [math.inf] * 1501 + [-math.inf] * 1500,
+        "none": [None] * 3001,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    plain = {c: [x for x in v if x is not None and not math.isnan(x)] for c, v in columns.items()}
+    expected = {c: statistics.median(v) if v else None for c, v in plain.items()}
+    assert cleaning.column_medians(df, accuracy=accuracy) == expected
+    assert cleaning.column_medians(df.limit(0)) == dict.fromkeys(columns)
+
+
+def test_a_middle_outside_the_proposed_range_is_not_guessed(spark):
+    df = spark.createDataFrame([(float(x),) for x in range(9)], "x double")
+    assert cleaning._values_at(df, ["x"], [(3.0, 5.0)], [4, 5]) == [4.0, 5.0]
+    assert cleaning._values_at(df, ["x"], [(6.0, 7.0)], [4, 8]) == [None, None]
+
+
+def test_mode_counts_only_columns_with_gaps(dirty):
+    assert cleaning.columns_with_gaps(dirty) == ["qty", "price", "color", "almost", "empty"]
+    assert cleaning.columns_with_gaps(dirty, ["id", "price"]) == ["price"]
+
+
 def test_constant_fill_widens_only_columns_with_gaps(dirty):
     out = cleaning.fill_constant(dirty.select("id", "qty", "price", "color"), "Unknown")
     types = dict(out.dtypes)
