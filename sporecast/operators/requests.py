@@ -42,6 +42,46 @@ def unknown_names(expected: Sequence[str], map_col: str = "features") -> Column:
     return sorted_join(F.array_except(request_keys(map_col), F.array(*[F.lit(k) for k in expected])))
 
 
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def fold_value(text: Column) -> Column:
+    """``text`` without outer spaces and with A-Z as small letters."""
+    return F.translate(F.trim(text), _CAPITALS, _CAPITALS.lower())
+
+
+def fold_name(text: Column) -> Column:
+    """As :func:`fold_value`, with ``_`` spelt ``-``."""
+    return F.translate(fold_value(text), "_", "-")
+
+
+def mend_spelling(expected: Sequence[str], map_col: str = "features") -> Column:
+    """The request map with misspelt expected names put right and all their values folded.
+
+    A value under the exact name counts first, even a null; otherwise the first
+    by code point of the names that fold to it does.  Names that fold to no
+    expected name stay as they are.
+    """
+    entries = F.coalesce(F.map_entries(F.col(map_col)), F.array().cast("array<struct<key:string,value:string>>"))
+    names = F.array(*[F.lit(k) for k in expected])
+    found = F.filter(entries, lambda e: F.array_contains(names, fold_name(e["key"])))
+    ranked = F.array_sort(
+        F.transform(
+            found,
+            lambda e: F.struct(
+                fold_name(e["key"]).alias("name"),
+                (e["key"] != fold_name(e["key"])).alias("misspelt"),
+                e["key"].alias("key"),
+                fold_value(e["value"]).alias("value"),
+            ),
+        )
+    )
+    before = F.concat(F.array(F.lit("")), F.transform(ranked, lambda e: e["name"]))
+    firsts = F.zip_with(ranked, before, lambda e, name: F.when(e["name"] != name, F.struct(e["name"].alias("key"), e["value"].alias("value"))))
+    others = F.filter(entries, lambda e: ~F.array_contains(names, fold_name(e["key"])))
+    return F.map_from_entries(F.concat(F.filter(firsts, lambda e: e.isNotNull()), others))
+
+
 def validate_requests(df: DataFrame, expected: Sequence[str], map_col: str = "features") -> DataFrame:
     """Add ``missing`` and ``unknown`` name lists to every request row."""
     return df.withColumn("missing", missing_names(expected, map_col)).withColumn(

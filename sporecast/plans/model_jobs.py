@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sporecast.operators import evaluation, scoring, splitting, training
+from sporecast.operators.calibration import rising_bands
 from sporecast.operators.model import NaiveBayesModel, feature_domain, fit, load_model
 from sporecast.operators.running import totals_before
 from sporecast.plans.specimens import (
@@ -218,6 +219,18 @@ def misclassified_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _counts_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisonous (``p``) and edible (``e``) scorable hold-out rows by the score for p less that for e.
+
+    Without both classes in training there are no margins.
+    """
+    model, scored = _scored_test(spark, data_dir, keep_scores=True)
+    place = {c: F.col("scores")[i] for i, c in enumerate(model.classes)}
+    margin = F.round(place["p"] - place["e"], 6) if {"p", "e"} <= set(place) else F.lit(None).cast("double")
+    known = scored.where("all_known").select(margin.alias("margin"), LABEL).where("margin IS NOT NULL")
+    return known.groupBy("margin").agg(F.count_if(F.col(LABEL) == "p").alias("p"), F.count_if(F.col(LABEL) == "e").alias("e"))
+
+
 # How many of 1000 poisonous specimens a cutoff may miss.
 TOLERATED_MISSES = (0, 1, 10, 50)
 
@@ -228,12 +241,7 @@ def poisonous_cutoffs(spark: SparkSession, data_dir: str, rates=TOLERATED_MISSES
     A cutoff flags the scorable hold-out rows whose score for p exceeds that
     for e by at least so much; rows with equal margins are flagged together.
     """
-    model, scored = _scored_test(spark, data_dir, keep_scores=True)
-    place = {c: F.col("scores")[i] for i, c in enumerate(model.classes)}
-    margin = F.round(place["p"] - place["e"], 6) if {"p", "e"} <= set(place) else F.lit(None).cast("double")
-    known = scored.where("all_known").select(margin.alias("margin"), LABEL).where("margin IS NOT NULL")
-    by_margin = known.groupBy("margin").agg(F.count_if(F.col(LABEL) == "p").alias("p"), F.count_if(F.col(LABEL) == "e").alias("e"))
-    running = materialize(totals_before(by_margin, "margin", ["p", "e"]))
+    running = materialize(totals_before(_counts_by_margin(spark, data_dir), "margin", ["p", "e"]))
     all_p, all_e = (int(x or 0) for x in running.agg(F.sum("p"), F.sum("e")).first())
     best = [
         F.max(F.when(F.col("p_before") * 1000 <= rate * all_p, F.struct("margin", "p_before", "e_before"))).alias(f"r{i}")
@@ -249,6 +257,22 @@ def poisonous_cutoffs(spark: SparkSession, data_dir: str, rates=TOLERATED_MISSES
     )
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of score margins with the share of poisonous specimens in each, for reading scores as probabilities.
+
+    The shares are the least-squares fit to the scorable hold-out rows that never falls as the margin grows.
+    """
+    counts = _counts_by_margin(spark, data_dir).withColumn("rows", F.col("p") + F.col("e"))
+    return rising_bands(counts, "margin", "rows", "p").select(
+        "band",
+        F.col("low").alias("margin_from"),
+        F.col("high").alias("margin_to"),
+        F.col("n").alias("rows"),
+        F.col("hits").alias("poisonous_rows"),
+        (F.col("hits") / F.col("n")).alias("probability"),
+    )
+
+
 # ---------------------------------------------------------------------- evaluation
 
 

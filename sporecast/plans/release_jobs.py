@@ -51,25 +51,34 @@ def cubes_as_of(versions: DataFrame, releases: DataFrame) -> DataFrame:
     return summed.groupBy("release_id", "label", "feature", "value").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def served_accuracy_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model release: the requests it answered, and how often later verdicts agreed.
-
-    Each release's model learns from what had landed when it was trained;
-    later corrections never change it.
-    """
-    releases = read_table(spark, data_dir, "model_releases")
+def release_models(spark: SparkSession, data_dir: str, releases: DataFrame) -> training.GroupedModels:
+    """The model of every release, learned from what had landed when it was trained; later corrections never change it."""
     cube = cubes_as_of(read_table(spark, data_dir, "specimens"), releases)
-    models = training.fit_groups_from_cube(cube, ["release_id"], FEATURES)
+    return training.fit_groups_from_cube(cube, ["release_id"], FEATURES)
+
+
+def _routed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that a release answered, once, with ``_keys`` saying whether its feature names are right."""
     routing = read_table(spark, data_dir, "request_routing").where(F.col("release_id").isNotNull())
     log = request_jobs.distinct_requests(read_table(spark, data_dir, "predict_requests"))
-    checked = log.select("request_id", "features", requests.key_check_status(request_jobs.EXPECTED_KEYS).alias("_keys"))
+    return log.withColumn("_keys", requests.key_check_status(request_jobs.EXPECTED_KEYS)).join(routing, "request_id")
+
+
+def _score_by_release(rows: DataFrame, models: training.GroupedModels) -> DataFrame:
+    """Scores requests with the model of their ``release_id``; ``_ok`` says whether it can answer them."""
     scored = scoring.score_grouped(
-        checked.join(routing, "request_id"), models.likelihoods, models.priors, models.group_cols, models.features,
-        models.classes, models.cells, values=request_values(),
+        rows, models.likelihoods, models.priors, models.group_cols, models.features, models.classes, models.cells,
+        values=request_values(),
     )
+    return scored.withColumn("_ok", (F.col("_keys") == "keys_ok") & F.col("all_known"))
+
+
+def served_accuracy_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model release: the requests it answered, and how often later verdicts agreed."""
+    releases = read_table(spark, data_dir, "model_releases")
+    scored = _score_by_release(_routed_requests(spark, data_dir), release_models(spark, data_dir, releases))
     verdicts = request_jobs.latest_verdicts(read_table(spark, data_dir, "request_feedback"))
-    ok = (F.col("_keys") == "keys_ok") & F.col("all_known")
-    answers = scored.select("release_id", "request_id", ok.alias("_ok"), "prediction").join(verdicts, "request_id", "left")
+    answers = scored.select("release_id", "request_id", "_ok", "prediction").join(verdicts, "request_id", "left")
     counts = answers.groupBy("release_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("_ok").alias("ok_requests"),
@@ -80,6 +89,27 @@ def served_accuracy_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("release_id", "version", "requests", "ok_requests", "verified", "correct", _share("correct", "verified").alias("accuracy"))
 
 
+def answers_to_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests answered edible that are now held to be poisonous, so that their senders can be warned.
+
+    The latest verdict decides; where there is none, the newest release's
+    prediction for the same request does.
+    """
+    releases = read_table(spark, data_dir, "model_releases")
+    newest = releases.agg(F.max(F.struct("released_at", "release_id"))["release_id"]).first()[0]
+    models = release_models(spark, data_dir, releases)
+    columns = ["request_id", "client", "received_at", "features", "_keys"]
+    served = _score_by_release(_routed_requests(spark, data_dir), models).where("_ok AND prediction = 'e'")
+    again = served.select(*columns, F.col("release_id").alias("_served"), F.lit(newest).cast("bigint").alias("release_id"))
+    rescored = _score_by_release(again, models).select(
+        "request_id", "client", "received_at", F.col("_served").alias("release_id"),
+        F.when(F.col("_ok"), F.col("prediction")).alias("newest_prediction"),
+    )
+    verdicts = request_jobs.latest_verdicts(read_table(spark, data_dir, "request_feedback"))
+    judged = rescored.join(verdicts, "request_id", "left").where(F.coalesce("verdict", "newest_prediction") == "p")
+    return judged.select("request_id", "client", "received_at", "release_id", "verdict", "newest_prediction")
+
+
 def usable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that name every feature, and no other, with a value: ``request_id, received_at`` and the features."""
     log = request_jobs.distinct_requests(read_table(spark, data_dir, "predict_requests"))

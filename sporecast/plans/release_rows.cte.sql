@@ -1,4 +1,4 @@
--- Training rows of every model release (what had landed when it was trained), and the requests it answered.
+-- Training rows of every model release: what had landed when it was trained.
 landed AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT m.release_id, s.*, row_number() OVER (PARTITION BY m.release_id, specimen_id ORDER BY ingested_at DESC) AS rn
@@ -9,5 +9,4 @@ g_train AS (
   SELECT release_id AS grp, poisonous AS label, feature, value FROM (
     UNPIVOT (SELECT release_id, poisonous, cap_shape, cap_surface, cap_color, bruises, odor, gill_attachment, gill_spacing, gill_size, gill_color, stalk_shape, stalk_surface_above_ring, stalk_color_above_ring, veil_color, ring_number, ring_type, spore_print_color, population, habitat FROM landed) ON cap_shape, cap_surface, cap_color, bruises, odor, gill_attachment, gill_spacing, gill_size, gill_color, stalk_shape, stalk_surface_above_ring, stalk_color_above_ring, veil_color, ring_number, ring_type, spore_print_color, population, habitat INTO NAME feature VALUE value
   )
-),
-g_test AS (SELECT r.release_id AS grp, a.request_id AS id, a.feature, a.value FROM asked_long a JOIN request_routing r USING (request_id))
+)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from sporecast.functions.columns import utc_month, utc_week
 from sporecast.operators import requests as req
-from sporecast.operators.model import NaiveBayesModel
-from sporecast.plans.model_jobs import model_for_requests
-from sporecast.plans.specimens import FEATURES, read_table, request_key
+from sporecast.operators.model import NaiveBayesModel, fit
+from sporecast.plans.model_jobs import model_for_requests, trained_model
+from sporecast.plans.specimens import FEATURES, LABEL, read_table, request_key
 from sporecast.session import materialize
 
 EXPECTED_KEYS = tuple(request_key(f) for f in FEATURES)
@@ -54,6 +54,22 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_requests(_requests(spark, data_dir), model).select("request_id", "status", "detail", "prediction")
 
 
+def answer_misspelt_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for requests that were rejected only for the spelling of a trait's name or value.
+
+    Names and values are compared without outer spaces and capitals, against a
+    model fitted to values folded in the same way.  Requests that lack a trait
+    under every spelling stay rejected.
+    """
+    model, train, _ = trained_model(spark, data_dir)
+    scored = scored_requests(distinct_requests(_requests(spark, data_dir)), model)
+    rejected = scored.where("status <> 'ok'").select(
+        "request_id", F.col("status").alias("rejected_as"), req.mend_spelling(EXPECTED_KEYS).alias("features")
+    )
+    folded = fit(train.select(LABEL, *[req.fold_value(F.col(f)).alias(f) for f in FEATURES]), LABEL, FEATURES)
+    return scored_requests(rejected, folded).where("status = 'ok'").select("request_id", "rejected_as", "prediction")
+
+
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per (status, detail), with their share of all requests."""
     model = model_for_requests(spark, data_dir)

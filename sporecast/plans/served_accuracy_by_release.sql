@@ -1,4 +1,4 @@
--- with: asked, release_rows, grouped_model
+-- with: asked, release_rows, release_answers, grouped_model
 , routed AS (
   SELECT release_id, count(*) AS requests FROM request_routing
   WHERE request_id IN (SELECT request_id FROM predict_requests) GROUP BY release_id
