@@ -187,36 +187,21 @@ def _as_trained(value: Column, trained_type: str) -> Column:
     return F.coalesce(number.cast("string"), text)
 
 
-def score(
+def weigh(
     df: DataFrame,
     model: NaiveBayesModel,
-    values: Mapping[str, Column] | None = None,
-    features: Sequence[str] | None = None,
-    unseen: str = "null",
-    keep_scores: bool = False,
-    keep_margin: bool = False,
-    names: Mapping[str, str] | None = None,
+    values: Mapping[str, Column],
+    feats: Sequence[str],
     literal_domain_max: int = LITERAL_DOMAIN_MAX,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     salt_buckets: int = 32,
-) -> DataFrame:
-    """Add ``all_known``, ``first_unseen``, ``prediction`` (and optionally
-    ``scores`` and ``margin``) to ``df``.
+) -> tuple[DataFrame, dict[str, Column], list[str]]:
+    """Brings the model's log-likelihoods to the rows.
 
-    ``values`` maps a feature to the column holding its value (default: the
-    column of the same name).  ``features`` restricts scoring to a subset of
-    the model's features; a name the model does not have is an error.
-    ``scores`` is aligned with ``model.classes``.  ``names`` renames features
-    in ``first_unseen`` (``feature=value``).  Values are read as the type the
-    feature was trained on, so the text ``5`` matches a trained 5.0,
-    and ``7.0`` a trained 7.
+    Returns the table, for each feature the array of its value's weights
+    (aligned with ``model.classes``, NULL for an unseen value), and the helper
+    columns to drop when done.
     """
-    if unseen not in _UNSEEN_MODES:
-        raise ValueError(f"unseen must be one of {_UNSEEN_MODES}, got {unseen!r}")
-    feats = check_features(model, features)
-    values = dict(values or {})
-    for f in feats:
-        values.setdefault(f, col(f))
     types = dict(zip(model.features, model.feature_types, strict=True))
     keys = {f: _as_trained(values[f], types[f]) for f in feats}
     small = [f for f in feats if model.domain_sizes.get(f, 0) <= literal_domain_max]
@@ -245,6 +230,40 @@ def score(
         df = df.join(table, on=cond, how="left")
         weights[f] = F.col(f"_lw{i}")
         drop += [key, f"_lv{i}", f"_lw{i}"]
+    return df, weights, drop
+
+
+def score(
+    df: DataFrame,
+    model: NaiveBayesModel,
+    values: Mapping[str, Column] | None = None,
+    features: Sequence[str] | None = None,
+    unseen: str = "null",
+    keep_scores: bool = False,
+    keep_margin: bool = False,
+    names: Mapping[str, str] | None = None,
+    literal_domain_max: int = LITERAL_DOMAIN_MAX,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """Add ``all_known``, ``first_unseen``, ``prediction`` (and optionally
+    ``scores`` and ``margin``) to ``df``.
+
+    ``values`` maps a feature to the column holding its value (default: the
+    column of the same name).  ``features`` restricts scoring to a subset of
+    the model's features; a name the model does not have is an error.
+    ``scores`` is aligned with ``model.classes``.  ``names`` renames features
+    in ``first_unseen`` (``feature=value``).  Values are read as the type the
+    feature was trained on, so the text ``5`` matches a trained 5.0,
+    and ``7.0`` a trained 7.
+    """
+    if unseen not in _UNSEEN_MODES:
+        raise ValueError(f"unseen must be one of {_UNSEEN_MODES}, got {unseen!r}")
+    feats = check_features(model, features)
+    values = dict(values or {})
+    for f in feats:
+        values.setdefault(f, col(f))
+    df, weights, drop = weigh(df, model, values, feats, literal_domain_max, broadcast_limit, salt_buckets)
     priors = _prior_literals(model)
     return _finish(df, feats, values, weights, priors, model.classes, unseen, keep_scores, keep_margin, names or {}, drop)
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from sporecast.functions.columns import utc_month
 from sporecast.operators import cleaning, evaluation, scoring, splitting, training
 from sporecast.operators.evaluation import AccuracyGateError
+from sporecast.operators.linked import fit_linked
+from sporecast.operators.model import fit
 from sporecast.plans.specimens import (
     FEATURES,
     ID,
@@ -37,7 +39,7 @@ from sporecast.plans.specimens import (
     time_split,
 )
 from sporecast.plans.gated_training import train_and_gate
-from sporecast.session import materialize
+from sporecast.session import materialize, new_job_dir
 
 log = logging.getLogger(__name__)
 
@@ -132,6 +134,56 @@ def smoothing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _group_summary(models, scored, ["mode"]).select("mode", "kept_test_rows", "accuracy")
 
 
+def linked_traits_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Hold-out results of a classifier whose traits may each depend on one other, beside those of the present one.
+
+    The links and weights are written to ``model_dir``.
+    """
+    train, test = time_split(spark, data_dir)
+    independent = fit(train, LABEL, FEATURES)
+    linked = fit_linked(train, independent)
+    linked.save(model_dir or new_job_dir(spark, "linked_model"))
+    results = []
+    for name, scored in (
+        ("linked", scoring.score(test, linked.model, values=linked.values())),
+        ("independent", scoring.score(test, independent)),
+    ):
+        counts = evaluation.confusion_counts(scored.where("all_known"), LABEL, POSITIVE_CLASS)
+        accuracy = F.coalesce(F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("n").cast("double")), F.lit(0.0))
+        results.append(counts.select(F.lit(name).alias("classifier"), "tp", "fp", "tn", "fn", accuracy.alias("accuracy")))
+    return results[0].unionByName(results[1])
+
+
+# Scores closer than this are a tie, which goes to edible.
+TIE = 1e-9
+
+
+def shortest_request_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits in the order in which a request form should ask for them.
+
+    Each step adds the trait that, with those chosen before, predicts most
+    hold-out rows correctly.  What each trait adds to the score for p over that
+    for e is stored once; a step is one aggregate that tries all traits left.
+    """
+    train, test = time_split(spark, data_dir)
+    model = fit(train, LABEL, FEATURES)
+    rows, weights, _ = scoring.weigh(test, model, {f: F.col(f) for f in FEATURES}, FEATURES)
+    prior = {r["label"]: r["log_prior"] for r in model.priors.select("label", "log_prior").collect()}
+    both = {"p", "e"} <= set(prior)
+    place = {c: i for i, c in enumerate(model.classes)}
+    leads = {f: (w[place["p"]] - w[place["e"]]) if both else w[0] * 0 for f, w in weights.items()}
+    leads = materialize(rows.select((F.col(LABEL) == "p").alias("_p"), *[lead.alias(f) for f, lead in leads.items()]).dropna())
+    score = F.lit(prior["p"] - prior["e"] if both else float("inf") if "p" in prior else float("-inf"))
+    left, steps = list(FEATURES), []
+    while left:
+        right = [F.count_if((score + F.col(f) >= TIE) == F.col("_p")).alias(f) for f in left]
+        kept, *correct = leads.agg(F.count(F.lit(1)), *right).first()
+        best = max(range(len(left)), key=lambda i: (correct[i], -i))
+        steps.append((len(steps) + 1, left[best], kept, correct[best], correct[best] / kept if kept else 0.0))
+        score = score + F.col(left.pop(best))
+    return spark.createDataFrame(steps, "step int, feature string, kept_rows bigint, correct bigint, accuracy double")
+
+
 # Smoothing strengths compared by the alpha sweep.
 SWEEP_ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
 
