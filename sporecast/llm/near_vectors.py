@@ -10,6 +10,9 @@ Links are counted where they are found, never written out pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +32,44 @@ CODE_BITS = 256
 CONFIDENCE = 5.0
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int, seed: int = 11) -> np.ndarray:
     """Turns vectors of ``size`` numbers into ``CODE_BITS`` (or ``size``, if more) by a random rotation."""
     wide = max(size, CODE_BITS)
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((wide, wide)))[0][:size].astype(np.float32)
 
 
-def may_link(x: np.ndarray, y: np.ndarray, turn: np.ndarray, least: float) -> np.ndarray:
-    """Which pairs of unit vectors may have a cosine of ``least`` or more, judged by the codes of ``y``."""
-    turned_x, turned_y = x.astype(np.float32) @ turn, y.astype(np.float32) @ turn
+def encode(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of unit vectors, one bit for each number of the rotated vector, and how well each fits its vector."""
+    turned = x.astype(np.float32) @ rotation(x.shape[1])
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) * np.float32(turned.shape[1] ** -0.5)
+
+
+def may_link(x: np.ndarray, codes: np.ndarray, fit: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of a unit vector and a code may have a cosine of ``least`` or more.
+
+    Codes are turned back first, so that a pair costs no more than the vectors' own size.
+    """
+    turn = rotation(x.shape[1])
     wide = turn.shape[1]
-    codes = np.where(turned_y > 0, np.float32(wide**-0.5), np.float32(-(wide**-0.5)))
-    fit = (codes * turned_y).sum(axis=1)  # the stored correction factor
-    estimate = turned_x @ codes.T / fit
-    return estimate + CONFIDENCE * np.sqrt((1 - fit**2) / fit**2 / (wide - 1)) >= least
+    signs = np.unpackbits(codes, axis=1, count=wide).astype(np.float32) * 2 - 1
+    back = (signs @ turn.T) * np.float32(wide**-0.5)
+    estimate = x.astype(np.float32) @ back.T / fit
+    return estimate + CONFIDENCE * np.sqrt(np.maximum(1 - fit**2, 0) / fit**2 / (wide - 1)) >= least
+
+
+def with_codes(vectors: DataFrame) -> DataFrame:
+    """Adds each vector's ``code`` and its correction factor ``fit``."""
+    schema = ", ".join(f"`{n}` {t}" for n, t in vectors.dtypes)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                codes, fit = encode(unit(matrix(batch["embedding"])))
+                columns = [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(fit, pa.float32())]
+                yield pa.record_batch(columns, [*batch.schema.names, "code", "fit"])
+
+    return vectors.mapInArrow(encoded, f"{schema}, code binary, fit float")
 
 
 def _local_roots(n: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -68,7 +95,8 @@ def _linked(least: float):
         x = unit(matrix(group["embedding"]))
         before = np.stack(group["cells"].to_numpy())[:, :table]
         ones, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        i, j = np.nonzero(may_link(x[ones], x[others], rotation(x.shape[1]), least))
+        codes = np.frombuffer(b"".join(group["code"].to_pylist()), np.uint8).reshape(len(x), -1)
+        i, j = np.nonzero(may_link(x[ones], codes[others], group["fit"].to_numpy()[others], least))
         i, j = ones[i], others[j]
         if low == high:
             i, j = i[i < j], j[i < j]
@@ -101,20 +129,20 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         .groupBy("node", "label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
-    distinct = materialize(distinct)
+    distinct = materialize(with_codes(distinct))
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = cell_bits(largest, CELL_ROWS)
     together = (1 - np.arccos(least) / np.pi) ** bits
     tables = 1 if bits == 0 else int(np.ceil(np.log(MISS) / np.log(1 - together)))
 
-    hashed = with_hashes(distinct.select("node", "label", "embedding", "copies"), tables)
+    hashed = with_hashes(distinct.select("node", "label", "embedding", "copies", "code", "fit"), tables)
     placed = in_cells(hashed, bits).withColumn("cells", F.transform("hashes", lambda h: F.shiftright(h, HASH_BITS - bits)))
     keys = ["label", "tree", "cell"]
     parts = placed.groupBy(*keys).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     dealt = placed.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     dealt = dealt.select(
-        *keys, "node", "copies", "embedding", "cells", "part",
+        *keys, "node", "copies", "embedding", "code", "fit", "cells", "part",
         F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
     )
     found = materialize(

@@ -49,7 +49,10 @@ def test_nearest_reaches_the_promised_recall(table, vectors):
     assert found.query_id.nunique() == 18 and hits >= 0.9 * 90
 
 
-def test_near_vectors_match_brute_force(table, vectors):
+@pytest.mark.parametrize("cell_rows, part_rows", [(1000, 2000), (60, 40)])
+def test_near_vectors_match_brute_force(table, vectors, monkeypatch, cell_rows, part_rows):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(near_vectors, "PART_ROWS", part_rows)
     found = near_vectors.near_vectors(table).toPandas().set_index("vec_id")
     label = np.array([i % 2 if i < 890 else -1 - i for i in range(len(vectors))])
     linked = (cosines(vectors) >= near_vectors.LEAST_COSINE) & (label[:, None] == label)
@@ -64,6 +67,17 @@ def test_near_vectors_match_brute_force(table, vectors):
     assert len(odd) == len(ODD) and (odd.n_links == 0).all() and odd.kept.all()
 
 
+def test_codes_estimate_inner_products_without_bias():
+    rng = np.random.default_rng(8)
+    x = near_vectors.unit(rng.standard_normal((400, 64)))
+    y = near_vectors.unit(x + 0.03 * rng.standard_normal(x.shape))
+    codes, fit = near_vectors.encode(y)
+    assert codes.shape == (400, near_vectors.CODE_BITS // 8)
+    exact = x @ y.T
+    assert near_vectors.may_link(x, codes, fit, 0.93)[exact >= 0.93].all()
+    assert near_vectors.may_link(x, codes, fit, 0.93)[exact < 0.3].mean() < 0.01
+
+
 def test_empty_tables(table):
     assert nearest.nearest(table.limit(0), "true").count() == 0
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
