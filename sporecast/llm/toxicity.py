@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sporecast.session import materialize
+
 #: Labelled rows that the lexicon is learned from, at most.
 TRAINING_ROWS = 30_000
 REJECT_AT = 0.7
@@ -177,7 +179,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, rows / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = _without_copies(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"))
+    # Stored, as every step below reads it.
+    sample = materialize(_without_copies(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")))
 
     families = frozenset(s for s, _, _ in _counted(sample, None, FAMILY_PRECISION))
     counts = {s: (a, b) for s, a, b in _counted(sample, families, STEM_PRECISION)} if families else {}
