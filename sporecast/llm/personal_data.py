@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 6
+#: Tokens whose spans are scored at a time.
+WINDOW = 1000
 #: Tokens of a stretch to learn from, at most, and how many stretches.
 TRAINING_TOKENS, TRAINING_STRETCHES = 10, 4000
 
@@ -119,15 +121,20 @@ def span_features(text: str, tokens: int) -> list[float]:
 N_FEATURES = len(span_features("0", 1))
 
 
-def _segments(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
-    """Features of the span that ends with each token and has each length; NaN where there is none."""
-    x = np.full((len(tokens), LONGEST, N_FEATURES), np.nan)
-    for last, (_, end) in enumerate(tokens):
+def _segments(text: str, tokens: list[tuple[int, int]], first: int = 0, count: int | None = None) -> np.ndarray:
+    """Features of the span that ends with each token and has each length; NaN where there is none.
+
+    Spans of several tokens are at most 300 characters long.  ``first`` and
+    ``count`` choose the last tokens looked at.
+    """
+    ends = tokens[first:] if count is None else tokens[first : first + count]
+    x = np.full((len(ends), LONGEST, N_FEATURES), np.nan)
+    for last, (_, end) in enumerate(ends, first):
         for length in range(1, min(LONGEST, last + 1) + 1):
             start = tokens[last - length + 1][0]
             if length > 1 and tokens[last - length + 2][0] - tokens[last - length + 1][1] > 1 or end - start > 300 and length > 1:
                 break  # only single spaces may stand inside a span
-            x[last, length - 1] = span_features(text[start:end], length)
+            x[last - first, length - 1] = span_features(text[start:end], length)
     return x
 
 
@@ -139,14 +146,17 @@ def _scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def best_spans(text: str, tokens: list[tuple[int, int]], weights: np.ndarray) -> list[Span]:
-    """The most likely spans of a stretch, taken together."""
-    s = _scores(_segments(text, tokens), weights)
+    """The most likely spans of a stretch, taken together.
+
+    Features are held for a window of tokens at a time; the best scores carry over.
+    """
     best, choice = np.zeros(len(tokens) + 1), []
-    for last in range(len(tokens)):
-        lengths = min(LONGEST, last + 1)
-        total = s[last, :lengths] + best[last - np.arange(lengths)][:, None]
-        choice.append(divmod(int(total.argmax()), total.shape[1]))
-        best[last + 1] = total.max()
+    for first in range(0, len(tokens), WINDOW):
+        for last, scores in enumerate(_scores(_segments(text, tokens, first, WINDOW), weights), first):
+            lengths = min(LONGEST, last + 1)
+            total = scores[:lengths] + best[last - np.arange(lengths)][:, None]
+            choice.append(divmod(int(total.argmax()), total.shape[1]))
+            best[last + 1] = total.max()
     spans, at = [], len(tokens)
     while at:
         length, kind = choice[at - 1]
@@ -242,14 +252,19 @@ def learn_weights(docs: DataFrame, stretches_used: int = TRAINING_STRETCHES) ->
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The rules' spans, and those together with what the model adds outside them."""
     ruled = rule_spans(text)
+    taken: list[list[int]] = []
+    for start, _, end in sorted(ruled):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(end, taken[-1][1])
+        else:
+            taken.append([start, end])
     added, at = [], 0
     for tokens in stretches(text):
-        while at < len(ruled) and ruled[at][2] <= tokens[0][0]:
-            at += 1
-        near = [s for s in ruled[at:] if s[0] < tokens[-1][1]] if at < len(ruled) and ruled[at][0] < tokens[-1][1] else []
         free: list[tuple[int, int]] = []
         for token in [*tokens, None]:
-            if token and not any(a < token[1] and token[0] < b for a, _, b in near):
+            while token and at < len(taken) and taken[at][1] <= token[0]:
+                at += 1
+            if token and not (at < len(taken) and taken[at][0] < token[1]):
                 free.append(token)
             elif free:
                 added += best_spans(text, free, weights)

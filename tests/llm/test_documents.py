@@ -170,6 +170,29 @@ def test_model_separates_what_runs_together(spark):
     assert redacted[0] == "mail [EMAIL] now" and redacted[900] is None and redacted[901] == rows[-1][1]
 
 
+def test_spans_are_the_best_way_to_cut_a_stretch(monkeypatch):
+    monkeypatch.setattr(personal_data, "WINDOW", 2)
+    rng = np.random.default_rng(2)
+    kinds = len(personal_data.KINDS)
+    for text in ("12 345 +49 30", "a@b.de 1.2.3.4 7 x", "5", "(030) 12 34 56-7 8"):
+        (tokens,) = personal_data.stretches(text)
+        for _ in range(5):
+            weights = rng.standard_normal((kinds + 1, personal_data.N_FEATURES))
+
+            def ways(at):
+                """The total and the spans of every way to cut the first ``at`` tokens."""
+                if not at:
+                    yield 0.0, []
+                for length in range(1, min(at, personal_data.LONGEST) + 1):
+                    start, end = tokens[at - length][0], tokens[at - 1][1]
+                    scores = weights @ personal_data.span_features(text[start:end], length)
+                    for total, spans in ways(at - length):
+                        for kind in range(kinds + (length == 1)):
+                            yield total + scores[kind], spans + [(start, kind, end)] * (kind < kinds)
+
+            assert personal_data.best_spans(text, tokens, weights) == max(ways(len(tokens)))[1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     words = ["stone", "river", "lamp", "green", "walk", "table", "cloud", "paper"]
