@@ -8,9 +8,12 @@ of both values as their value, so it is stored and scored like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,15 +47,34 @@ def _pair(parent: Column, value: Column) -> Column:
 
 
 def pair_counts(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Rows per class and pair of values: ``label, a, b, u, v, n`` for every two features ``a`` before ``b``."""
-    text = {f: col(f).cast("string") for f in features}
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), text[a].alias("u"), text[b].alias("v"))
-        for i, a in enumerate(features)
-        for b in features[i + 1 :]
-    ]
-    long = rows.select(col(label).cast("string").alias("label"), F.inline(F.array(*pairs)))
-    return long.groupBy("label", "a", "b", "u", "v").agg(F.count(F.lit(1)).alias("n"))
+    """Rows per class and pair of values: ``label, a, b, u, v, n`` for every two features ``a`` before ``b``.
+
+    Tasks count their rows batch by batch, so Spark groups these counts instead of every pair of every row.
+    """
+    pairs = list(combinations(features, 2))
+    texts = rows.select(*[col(c).cast("string").alias(f"c{i}") for i, c in enumerate([label, *features])])
+    counted = texts.mapInArrow(_count_batches, "label string, pair int, u string, v string, n bigint")
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])[F.col("pair")]
+    totals = counted.groupBy("label", "pair", "u", "v").agg(F.sum("n").alias("n"))
+    return totals.select("label", names["a"].alias("a"), names["b"].alias("b"), "u", "v", "n")
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts rows per class (the first column) and values of two others, with the pairs numbered in order.
+
+    Ten batches are counted together, as more rows then share a count.
+    """
+    for some in batched(batches, 10):
+        coded = [c.dictionary_encode(null_encoding="encode") for c in pa.concat_batches(some).columns]
+        label, *codes = [c.indices.to_numpy().astype("int64") for c in coded]
+        labels, *values = [c.dictionary for c in coded]
+        for pair, (i, j) in enumerate(combinations(range(len(codes)), 2)):
+            cells = pa.array((label * len(values[i]) + codes[i]) * len(values[j]) + codes[j]).value_counts()
+            rest, v = np.divmod(cells.field("values").to_numpy(), len(values[j]))
+            c, u = np.divmod(rest, len(values[i]))
+            number = pa.array(np.full(len(cells), pair, "int32"))
+            columns = [labels.take(pa.array(c)), number, values[i].take(pa.array(u)), values[j].take(pa.array(v)), cells.field("counts")]
+            yield pa.record_batch(columns, ["label", "pair", "u", "v", "n"])
 
 
 def dependences(pairs: DataFrame, independent: NaiveBayesModel) -> DataFrame:

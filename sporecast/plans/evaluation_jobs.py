@@ -145,7 +145,8 @@ def linked_traits_classifier(spark: SparkSession, data_dir: str, model_dir: str
     linked.save(model_dir or new_job_dir(spark, "linked_model"))
     results = []
     for name, scored in (
-        ("linked", scoring.score(test, linked.model, values=linked.values())),
+        # Pairs of values are many. Hash joins find their weights; constant maps would be searched entry by entry.
+        ("linked", scoring.score(test, linked.model, values=linked.values(), literal_domain_max=0)),
         ("independent", scoring.score(test, independent)),
     ):
         counts = evaluation.confusion_counts(scored.where("all_known"), LABEL, POSITIVE_CLASS)

@@ -12,7 +12,7 @@ import pytest
 
 from sporecast.operators import requests
 from sporecast.operators.calibration import rising_bands
-from sporecast.operators.linked import strongest_links
+from sporecast.operators.linked import pair_counts, strongest_links
 from sporecast.operators.model import load_model
 from sporecast.plans import evaluation_jobs
 from sporecast.plans.specimens import FEATURES, LABEL, time_split
@@ -58,6 +58,23 @@ def test_linked_traits_equal_a_plain_reading(spark, sf0001, sides, tmp_path):
     assert sum(out["independent"][:4]) == len(kept)
 
 
+def test_pairs_of_values_are_counted_within_tasks(spark):
+    rng = random.Random(5)
+    features = ("cap.shape", "odor", "spots")
+    rows = [(rng.choice("pe"), rng.choice(["x", "é", " x", ""]), rng.choice(["n", None]), rng.randint(0, 40)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "label string, `cap.shape` string, odor string, spots int").repartition(3)
+    expected = Counter()
+    for label, *values in rows:
+        texts = [None if v is None else str(v) for v in values]
+        expected.update((label, features[i], features[j], texts[i], texts[j]) for i, j in itertools.combinations(range(3), 2))
+    counts = pair_counts(df, "label", features)
+    assert {tuple(r)[:5]: r.n for r in counts.collect()} == expected
+    assert counts.count() == len(expected)
+    # No step of the plan makes a row for every pair of every row.
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+    assert pair_counts(df.limit(0), "label", features).count() == 0
+
+
 def test_strongest_links_close_no_cycle():
     pairs = [("a", "b", 0.5), ("b", "c", 0.5), ("a", "c", 0.5), ("c", "d", 0.1), ("a", "d", 0.0), ("b", "d", 0.1)]
     assert strongest_links(pairs, "abcd") == {"b": "a", "c": "a", "d": "b"}
