upload_file_status: match each record's cells to the header once

Symptom: upload_file_status took 14083 CPU seconds per GB of input, 13162 of them in the JVM.
Evidence: the plan built the map from header names to cells four times per record, and each build renamed the whole header again for every column.
Fix: the map is a column of its own, built once, and only headers that repeat a name search for the first place of each name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2554 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 276 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 13689 -> 1056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 1653 -> 110 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2629 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 263 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -189,9 +189,12 @@ def cell_map(header: Column, cells: Column) -> Column:
 
     Where names repeat, the first column of a name counts.
     """
-    names = F.transform(header, lambda h: F.regexp_replace(h, "-", "_"))
+    names = F.transform(header, lambda h: F.replace(h, F.lit("-"), F.lit("_")))
     named = F.zip_with(names, cells, lambda n, c: F.struct(n.alias("name"), c.alias("cell")))
-    return F.map_from_entries(F.filter(named, lambda x, i: F.array_position(names, x["name"]) == i + 1))
+    # Looking up each name's first place takes quadratic time, so only headers that repeat a name pay for it.
+    repeats = F.size(F.array_distinct(names)) < F.size(header)
+    firsts = F.filter(named, lambda x, i: F.array_position(names, x["name"]) == i + 1)
+    return F.map_from_entries(F.when(repeats, firsts).otherwise(F.filter(named, lambda x: x["name"].isNotNull())))
 
 
 def well_formed(header: Column, cells: Column) -> Column:

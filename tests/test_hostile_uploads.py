@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sporecast.operators import cleaning, evaluation
-from sporecast.plans import model_jobs
+from sporecast.plans import model_jobs, upload_jobs
 from sporecast.sources import uploads
 from sporecast.sources.files import infer_types
 from sporecast.sources.html_tables import first_visible_table
@@ -35,6 +35,35 @@ def test_each_file_is_read_on_its_own(spark):
     assert [r.key for r in bad] == [5] and "not valid" in bad[0].reason
 
 
+def test_cells_are_found_by_name_in_odd_records(spark):
+    rows = [
+        (["a-b", "c"], ["1", None]),
+        (["a-b", "a_b", "c", "c"], ["1", "2", "3", "4"]),
+        (["a", None], ["1", "2"]),
+        (["a", "b"], ["1"]),
+        (["a"], ["1", "2"]),
+        ([], []),
+        (None, ["1"]),
+        (["a"], None),
+    ]
+    records = spark.createDataFrame(rows, "header array<string>, cells array<string>")
+    found = records.select(uploads.cell_map(F.col("header"), F.col("cells"))).collect()
+    assert [r[0] for r in found] == [
+        {"a_b": "1", "c": None}, {"a_b": "1", "c": "3"}, {"a": "1"}, {"a": "1", "b": None}, {"a": "1"}, {}, None, None
+    ]
+
+
+def test_a_record_is_matched_to_its_header_once(spark):
+    parsed = spark.createDataFrame(
+        [(1, "loaded", None, 1, ["specimen-id", "odor"], ["7", "NA"]), (1, "loaded", None, 2, ["specimen-id", "odor"], ["x", "n"])],
+        uploads.PARSED_SCHEMA,
+    )
+    typed = upload_jobs.typed_records(parsed)
+    assert typed.select("specimen_id", "odor", "_reject").collect() == [(7, None, None), (None, "n", "specimen_id is not an integer")]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_from_entries") == 1
+
+
 def test_a_table_inside_a_cell_leaves_the_row_whole():
     page = "<table><tr><th>a<th>b</tr><tr><td>1<table><tr><td>in</table></td><td>2</td></tr></table>"
     assert first_visible_table(page) == (["a", "b"], [["1", "2"]])
