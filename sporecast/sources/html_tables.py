upload_file_status: read table cells without spans faster

Symptom: parsing HTML uploads takes most of the Python time of upload_file_status.
Evidence: in a profile of the parser, the largest single cost was reading the row and column spans, which most cells lack: each lacking one raised and caught an error.
Fix: a span that is not given counts as one cell at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2554 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 276 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 13689 -> 1056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 1653 -> 110 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2629 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 263 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -114,7 +114,9 @@ class _Parser(HTMLParser):
         self.row = None
 
 
-def _span(value) -> int:
+def _span(value: str | None) -> int:
+    if not value:  # most cells span nothing, and a failed conversion costs more than the rest of a cell
+        return 1
     try:
         return max(1, int(str(value).strip()))
     except (TypeError, ValueError):

@@ -52,6 +52,11 @@ def test_html_first_visible_table_with_spans():
     ]
 
 
+def test_spans_that_are_no_count_cover_one_cell():
+    page = "<table><tr><th>a<th>b</tr><tr><td rowspan>1</td><td colspan=''>2</td></tr><tr><td rowspan='x'>3</td><td colspan='0'>4</td></tr></table>"
+    assert first_visible_table(page) == (["a", "b"], [["1", "2"], ["3", "4"]])
+
+
 def test_html_header_from_leading_th_rows_and_no_table():
     header, body = first_visible_table("<table><tr><th>a</th><th>b</th></tr><tr><td>1</td><td>2</td></tr></table>")
     assert header == ["a", "b"] and body == [["1", "2"]]
