score_uploaded_files: remove null tokens once per record

Symptom: score_uploaded_files took 649 CPU seconds per GB of input, and more than half of its time went into typing the uploaded records.
Evidence: each of the 25 columns tested its cell against all null tokens, so the generated method had 18523 bytes of code; the JVM compiles none above 8000 and interpreted it for every record.
Fix: null tokens are removed from a record's cells in one pass before the columns are read; the method now has 5826 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1322 -> 733 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 84 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5539 -> 2544 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 414 -> 113 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1177 -> 766 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 75 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -74,9 +74,11 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     Each file's marker row stays, without a ``record_no``; its ``_reject`` says why the whole file is refused.
     """
     ok_shape = uploads.well_formed(F.col("header"), F.col("cells"))
+    # Null tokens go first: tested again for every column, they make generated code too long for the JVM to compile.
+    present = F.transform("cells", lambda c: _null_tokens(c))
     # The map is a column of its own, so that a record builds it once and not for every cell read from it.
-    parsed = parsed.withColumn("_by_name", F.when(ok_shape, uploads.cell_map(F.col("header"), F.col("cells"))))
-    cell = {c: _null_tokens(F.try_element_at("_by_name", F.lit(c))) for c in RECORD_COLUMNS}
+    parsed = parsed.withColumn("_by_name", F.when(ok_shape, uploads.cell_map(F.col("header"), present)))
+    cell = {c: F.try_element_at("_by_name", F.lit(c)) for c in RECORD_COLUMNS}
     spec = cell["specimen_id"]
     spec_id = F.when(spec.rlike(_INTEGER), spec.try_cast("bigint"))
     reject = (

@@ -62,6 +62,7 @@ def test_a_record_is_matched_to_its_header_once(spark):
     assert typed.select("specimen_id", "odor", "_reject").collect() == [(7, None, None), (None, "n", "specimen_id is not an integer")]
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("map_from_entries") == 1
+    assert plan.count("#N/A") < len(upload_jobs.RECORD_COLUMNS)  # null tokens are not told apart column by column
 
 
 def test_a_table_inside_a_cell_leaves_the_row_whole():
